@@ -94,5 +94,12 @@ def day_number(col: Column | str) -> Column:
 
 
 def hour_start(col: Column | str) -> Column:
-    """A timestamp_ntz truncated to the start of its hour."""
-    return F.date_trunc("hour", _c(col)).cast("timestamp_ntz")
+    """A timestamp_ntz truncated to the start of its hour, built from its own fields.
+
+    date_trunc would pass through the session time zone and move hours inside a daylight-saving
+    gap; building the value from year, month, day and hour keeps the wall clock.
+    """
+    c = _c(col)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
+    )

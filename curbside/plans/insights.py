@@ -128,13 +128,15 @@ def weather_gap_hours(spark: SparkSession, readings: DataFrame) -> DataFrame:
     per_hour = readings.groupBy(hour_start("date_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings")
     )
-    ends = per_hour.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+    ends = per_hour.agg(
+        F.min("hour_start").cast("string").alias("lo"),
+        F.timestamp_diff("HOUR", F.min("hour_start"), F.max("hour_start")).alias("hours"),
+    ).first()
     if ends["lo"] is None:
         return per_hour.where(F.lit(False))
-    hours = F.timestamp_diff("HOUR", F.lit(ends["lo"]), F.lit(ends["hi"]))
-    n = spark.range(1).select(hours).first()[0] + 1
-    span = spark.range(n).select(
-        F.timestamp_add("HOUR", F.col("id"), F.lit(ends["lo"]).cast("timestamp_ntz")).alias("hour_start")
+    first_hour = F.lit(ends["lo"]).cast("timestamp_ntz")
+    span = spark.range(ends["hours"] + 1).select(
+        F.timestamp_add("HOUR", F.col("id"), first_hour).alias("hour_start")
     )
     counted = span.join(per_hour, "hour_start", "left").select(
         "hour_start", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings")
