@@ -30,6 +30,11 @@ NULL_TOKENS: tuple[str, ...] = (
 
 
 def nullify_tokens(col: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """NULL when the text equals a missing-value token, else the text unchanged."""
+    """NULL when the text equals a missing-value token, else the text unchanged.
+
+    A byte-length test (constant time) runs first, so long values skip the set lookup.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+    longest = max(len(t.encode("utf-8")) for t in tokens)
+    is_token = (F.octet_length(c) <= longest) & c.isin(*tokens)
+    return F.when(is_token, F.lit(None).cast("string")).otherwise(c)

@@ -183,7 +183,7 @@ def ticket_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticket_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _quarantine(_ticket_lines(spark, folder), _listing(spark, folder))
+    return _quarantine(_ticket_lines(spark, folder), _listing(spark, folder), spark=spark)
 
 
 def ticket_merge_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,8 @@ def string_agg_distinct(
     group's list is built from its distinct values only, never from its raw rows. Each text shows
     its smallest spelling. A group without any text gets NULL.
     """
-    distinct = df.groupBy(*keys, ci_key(text).alias("_text_key")).agg(F.min(text).alias("_spelling"))
+    exact = df.groupBy(*keys, F.col(text).alias("_exact")).agg(F.count(F.lit(1)).alias("_rows"))
+    distinct = exact.groupBy(*keys, ci_key("_exact").alias("_text_key")).agg(F.min("_exact").alias("_spelling"))
     joined = F.expr(f"listagg(_spelling, '{separator}') WITHIN GROUP (ORDER BY _text_key)")
     return distinct.groupBy(*keys).agg(joined.alias(out))
 
@@ -78,9 +79,8 @@ def spelling_groups(df: DataFrame, col: str, count_name: str = "tickets") -> Dat
     Returns first_spelling (smallest exact spelling), spellings (distinct exact spellings sorted
     by exact text) and the group's row count. Built from distinct spellings, not from raw rows.
     """
-    per_spelling = df.groupBy(ci_key(col).alias("_key"), F.col(col).alias("_spelling")).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
+    per_spelling = df.groupBy(F.col(col).alias("_spelling")).agg(F.count(F.lit(1)).alias("_rows"))
+    per_spelling = per_spelling.withColumn("_key", ci_key("_spelling"))
     grouped = per_spelling.groupBy("_key").agg(
         F.sort_array(F.collect_list("_spelling")).alias("spellings"),
         F.sum("_rows").alias(count_name),

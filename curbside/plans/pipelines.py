@@ -37,7 +37,9 @@ from curbside.schemas import (
 from curbside.sinks.tables import LoadResult, append_tickets, append_weather
 from curbside.sources.files import chosen_files
 from curbside.sources.headers import columns_present, header_columns
-from curbside.sources.raw_lines import bind_to_headers, lines_of_chosen_files
+from curbside.sinks.storage import stage
+from curbside.sources.files import is_loadable_name
+from curbside.sources.raw_lines import bind_to_headers
 
 
 def assert_required_headers(listing: DataFrame, folder: str, required: tuple[str, ...]) -> None:
@@ -57,9 +59,13 @@ def assert_required_headers(listing: DataFrame, folder: str, required: tuple[str
 
 
 def ticket_lines_read(lines: DataFrame, listing: DataFrame, folder: str = TICKET_FOLDER) -> DataFrame:
-    """Lines of the chosen ticket files, each bound to its own file's header names."""
-    chosen = lines_of_chosen_files(lines, listing, folder)
-    return bind_to_headers(chosen, listing, folder, TICKET_RAW_COLUMNS)
+    """Lines of the chosen ticket files, each bound to its own file's header names.
+
+    The file-name rule is pushed into the scan of the lines; the join with the chosen files'
+    headers then keeps only lines of files that belong to the folder.
+    """
+    named = lines.where(is_loadable_name("source_file"))
+    return bind_to_headers(named, listing, folder, TICKET_RAW_COLUMNS)
 
 
 def fitting_lines(lines: DataFrame) -> DataFrame:
@@ -81,8 +87,8 @@ def clean_ticket_export(
 
 def weather_lines_read(lines: DataFrame, listing: DataFrame, folder: str = WEATHER_FOLDER) -> DataFrame:
     """Lines of the chosen weather files, each bound to its own file's header names."""
-    chosen = lines_of_chosen_files(lines, listing, folder)
-    return bind_to_headers(chosen, listing, folder, WEATHER_RAW_COLUMNS)
+    named = lines.where(is_loadable_name("source_file"))
+    return bind_to_headers(named, listing, folder, WEATHER_RAW_COLUMNS)
 
 
 def clean_weather_before_dedup(
@@ -112,14 +118,18 @@ def load_weather(spark: SparkSession, lines: DataFrame, listing: DataFrame, tabl
     return append_weather(spark, clean_weather_export(lines, listing), table)
 
 
-def ticket_quarantine(lines: DataFrame, listing: DataFrame, folder: str = TICKET_FOLDER) -> DataFrame:
+def ticket_quarantine(
+    lines: DataFrame, listing: DataFrame, folder: str = TICKET_FOLDER, spark: SparkSession | None = None
+) -> DataFrame:
     """Every raw ticket line the load does not turn into a row, with the first reason that applies.
 
     Reasons, in order: skipped_file (its file is not read), too_many_fields, bad_id (no numeric
     id), duplicate (an earlier line, by source_file then line_no, gives the same cleaned row).
     The earliest line of each cleaned row is found with a grouped minimum (partially aggregated,
     so a row copied many times does not gather in one task) and the other lines are anti-joined
-    against it on the unique (source_file, line_no).
+    against it on the unique (source_file, line_no). With a session given, the cleaned lines are
+    staged once under the shared folder, so the grouping and the anti join do not both redo the
+    cleaning.
     """
     files = chosen_files(listing, folder).select(
         F.col("file_name").alias("source_file"), F.lit(True).alias("_chosen")
@@ -137,6 +147,8 @@ def ticket_quarantine(lines: DataFrame, listing: DataFrame, folder: str = TICKET
         tagged.where(F.col("reason").isNull()).drop("_chosen", "reason"), listing, folder, TICKET_RAW_COLUMNS
     )
     cleaned = clean_ticket_lines(candidates, keep=("source_file", "line_no"))
+    if spark is not None:
+        cleaned = stage(cleaned, spark, "quarantine")
     firsts = cleaned.groupBy(*ticket_names()).agg(
         F.min(F.struct("source_file", "line_no")).alias("_first")
     ).select("_first.source_file", "_first.line_no")

@@ -35,15 +35,25 @@ def _as_date(value: str | _dt.date) -> F.Column:
     return F.lit(_dt.date.fromisoformat(value) if isinstance(value, str) else value)
 
 
+def _per_spelling(df: DataFrame, keys: list, text: str, measures: dict | None = None) -> DataFrame:
+    """Counts (and measures) per exact spelling first: a cheap byte-wise partial aggregation.
+
+    The case- and accent-insensitive key is then computed once per distinct spelling instead of
+    once per row, which keeps the collation off the hot path.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [e.alias(n) for n, e in (measures or {}).items()]
+    return df.groupBy(*keys, F.col(text).alias("_spelling")).agg(*aggs)
+
+
 def monthly_tickets_by_agency(tickets: DataFrame) -> DataFrame:
     """Tickets per calendar month and agency name group; NULL date and NULL name form groups."""
-    grouped = tickets.groupBy(
-        F.year("issue_date").alias("year"),
-        F.month("issue_date").alias("month"),
-        ci_key("issuing_agency_name").alias("_agency_key"),
-    ).agg(
-        F.min("issuing_agency_name").alias("issuing_agency_name"),
-        F.count(F.lit(1)).alias("total_tickets"),
+    exact = _per_spelling(
+        tickets, [F.year("issue_date").alias("year"), F.month("issue_date").alias("month")], "issuing_agency_name"
+    )
+    grouped = exact.groupBy("year", "month", ci_key("_spelling").alias("_agency_key")).agg(
+        F.min("_spelling").alias("issuing_agency_name"),
+        F.sum("_rows").cast("bigint").alias("total_tickets"),
     )
     return grouped.orderBy("year", "month", "_agency_key").select(
         "year", "month", "issuing_agency_name", "total_tickets"
@@ -53,9 +63,10 @@ def monthly_tickets_by_agency(tickets: DataFrame) -> DataFrame:
 def agency_tickets_since(tickets: DataFrame, cutoff: str | _dt.date = RECENT_CUTOFF) -> DataFrame:
     """Tickets per agency name group issued on or after `cutoff`, busiest first."""
     recent = tickets.where(F.col("issue_date") >= _as_date(cutoff))
-    grouped = recent.groupBy(ci_key("issuing_agency_name").alias("_agency_key")).agg(
-        F.min("issuing_agency_name").alias("issuing_agency_name"),
-        F.count(F.lit(1)).alias("total_tickets"),
+    exact = _per_spelling(recent, [], "issuing_agency_name")
+    grouped = exact.groupBy(ci_key("_spelling").alias("_agency_key")).agg(
+        F.min("_spelling").alias("issuing_agency_name"),
+        F.sum("_rows").cast("bigint").alias("total_tickets"),
     )
     return grouped.orderBy(F.desc("total_tickets"), "_agency_key").select(
         "issuing_agency_name", "total_tickets"
@@ -132,17 +143,23 @@ def speeding_over_ten(tickets: DataFrame) -> DataFrame:
 def monthly_speeding_fines(tickets: DataFrame) -> DataFrame:
     """Fines issued per month for speeding above ten mph over, with the descriptions involved.
 
-    Descriptions are reduced to one row per (month, description key) before the list is built,
-    so the list of a month is as long as its distinct descriptions, not its tickets.
+    Tickets are first summed per (month, exact description); the description tests and the
+    case- and accent-insensitive key then run once per distinct description, not per ticket. The
+    list of a month is as long as its distinct descriptions.
     """
-    speeding = speeding_over_ten(tickets)
-    per_desc = speeding.groupBy(
-        F.year("issue_date").alias("year"),
-        F.month("issue_date").alias("month"),
-        ci_key("violation_desc").alias("_desc_key"),
-    ).agg(F.min("violation_desc").alias("_spelling"), exact_sum("fine_amount").alias("_fines"))
+    exact = _per_spelling(
+        tickets,
+        [F.year("issue_date").alias("year"), F.month("issue_date").alias("month")],
+        "violation_desc",
+        {"_fines_exact": F.sum(F.col("fine_amount").cast("decimal(18,6)"))},
+    )
+    desc = F.col("_spelling")
+    speeding = exact.where(contains_all(desc, SPEEDING_TERMS) & contains_none(desc, MINOR_SPEEDING_TERMS))
+    per_desc = speeding.groupBy("year", "month", ci_key("_spelling").alias("_desc_key")).agg(
+        F.min("_spelling").alias("_spelling"), F.sum("_fines_exact").alias("_fines")
+    )
     monthly = per_desc.groupBy("year", "month").agg(
-        exact_sum("_fines").alias("total_fines"),
+        F.sum("_fines").cast("double").alias("total_fines"),
         F.expr("listagg(_spelling, '; ') WITHIN GROUP (ORDER BY _desc_key)").alias("violation_types"),
     )
     return monthly.orderBy("year", "month")
