@@ -36,7 +36,7 @@ def _as_date(value: str | _dt.date) -> F.Column:
 
 
 def _per_spelling(df: DataFrame, keys: list, text: str, measures: dict | None = None) -> DataFrame:
-    """Counts (and measures) per exact spelling first: a cheap byte-wise partial aggregation.
+    """Counts (and measures) per exact spelling first: a cheap byte-wise hash aggregation.
 
     The case- and accent-insensitive key is then computed once per distinct spelling instead of
     once per row, which keeps the collation off the hot path.
@@ -46,6 +46,15 @@ def _per_spelling(df: DataFrame, keys: list, text: str, measures: dict | None =
     return df.groupBy(*keys, F.col(text).alias("_spelling")).agg(*aggs)
 
 
+def _after_grouping(df: DataFrame, predicate: F.Column) -> DataFrame:
+    """Filter aggregated rows on `predicate` without letting it move below the aggregation.
+
+    A condition on grouping columns alone would be pushed back onto every input row; tying it to
+    the group's row count (always positive) keeps it on the distinct values.
+    """
+    return df.where(F.when(F.col("_rows") > 0, predicate).otherwise(F.lit(False)))
+
+
 def monthly_tickets_by_agency(tickets: DataFrame) -> DataFrame:
     """Tickets per calendar month and agency name group; NULL date and NULL name form groups."""
     exact = _per_spelling(
@@ -154,7 +163,7 @@ def monthly_speeding_fines(tickets: DataFrame) -> DataFrame:
         {"_fines_exact": F.sum(F.col("fine_amount").cast("decimal(18,6)"))},
     )
     desc = F.col("_spelling")
-    speeding = exact.where(contains_all(desc, SPEEDING_TERMS) & contains_none(desc, MINOR_SPEEDING_TERMS))
+    speeding = _after_grouping(exact, contains_all(desc, SPEEDING_TERMS) & contains_none(desc, MINOR_SPEEDING_TERMS))
     per_desc = speeding.groupBy("year", "month", ci_key("_spelling").alias("_desc_key")).agg(
         F.min("_spelling").alias("_spelling"), F.sum("_fines_exact").alias("_fines")
     )
