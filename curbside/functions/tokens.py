@@ -29,12 +29,24 @@ NULL_TOKENS: tuple[str, ...] = (
 )
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def nullify_tokens(col: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """NULL when the text equals a missing-value token, else the text unchanged.
 
-    A byte-length test (constant time) runs first, so long values skip the set lookup.
+    A byte-length test (constant time) runs first, so long values skip the set lookup. For a
+    column given by name the test is built as one SQL expression, which keeps plan construction
+    cheap when it is applied to dozens of columns.
     """
-    c = F.col(col) if isinstance(col, str) else col
     longest = max(len(t.encode("utf-8")) for t in tokens)
-    is_token = (F.octet_length(c) <= longest) & c.isin(*tokens)
-    return F.when(is_token, F.lit(None).cast("string")).otherwise(c)
+    if isinstance(col, str):
+        name = "`" + col.replace("`", "``") + "`"
+        listed = ", ".join(_sql_text(t) for t in tokens)
+        return F.expr(
+            f"CASE WHEN octet_length({name}) <= {longest} AND {name} IN ({listed}) "
+            f"THEN CAST(NULL AS STRING) ELSE {name} END"
+        )
+    is_token = (F.octet_length(col) <= longest) & col.isin(*tokens)
+    return F.when(is_token, F.lit(None).cast("string")).otherwise(col)

@@ -40,3 +40,17 @@ def add_missing_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
 def computed_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     """Project expressions under new names."""
     return df.select(*[e.alias(n) for n, e in exprs.items()])
+
+
+def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least `min_partitions` tasks when the input has fewer partitions.
+
+    Text cleaning is CPU-bound per row. An input stored as one large file part would be cleaned
+    by a single task; this redistributes it round-robin before the heavy expressions. Inputs that
+    already have enough partitions (every large input) are returned unchanged, with no shuffle.
+    Defaults to the session's default parallelism.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)

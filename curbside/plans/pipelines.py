@@ -26,6 +26,7 @@ from curbside.operators.cleaning import (
     distinct_rows,
 )
 from curbside.operators.joins import join_small
+from curbside.operators.shaping import spread_if_narrow
 from curbside.schemas import (
     TICKET_FOLDER,
     TICKET_RAW_COLUMNS,
@@ -64,7 +65,7 @@ def ticket_lines_read(lines: DataFrame, listing: DataFrame, folder: str = TICKET
     The file-name rule is pushed into the scan of the lines; the join with the chosen files'
     headers then keeps only lines of files that belong to the folder.
     """
-    named = lines.where(is_loadable_name("source_file"))
+    named = spread_if_narrow(lines.where(is_loadable_name("source_file")))
     return bind_to_headers(named, listing, folder, TICKET_RAW_COLUMNS)
 
 
@@ -87,7 +88,7 @@ def clean_ticket_export(
 
 def weather_lines_read(lines: DataFrame, listing: DataFrame, folder: str = WEATHER_FOLDER) -> DataFrame:
     """Lines of the chosen weather files, each bound to its own file's header names."""
-    named = lines.where(is_loadable_name("source_file"))
+    named = spread_if_narrow(lines.where(is_loadable_name("source_file")))
     return bind_to_headers(named, listing, folder, WEATHER_RAW_COLUMNS)
 
 
@@ -134,7 +135,7 @@ def ticket_quarantine(
     files = chosen_files(listing, folder).select(
         F.col("file_name").alias("source_file"), F.lit(True).alias("_chosen")
     )
-    tagged = join_small(lines, files, "source_file", "left")
+    tagged = join_small(spread_if_narrow(lines), files, "source_file", "left")
     extra = F.col("extra_fields").isNotNull() if "extra_fields" in lines.columns else F.lit(False)
     reason = (
         F.when(F.col("_chosen").isNull(), F.lit("skipped_file"))

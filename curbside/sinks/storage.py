@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,3 +50,18 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(conf).delete(hpath, True)
+
+
+def stage_observed(
+    df: DataFrame, spark: SparkSession, label: str, metrics: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    """Stage `df` like `stage` and compute aggregate `metrics` in the same pass over the rows.
+
+    The metrics (for example the row count or the longest value of a column) are gathered by the
+    write job itself through an Observation, so checking them costs no extra scan.
+    """
+    observation = Observation(f"{label}-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(observation, *[m.alias(n) for n, m in metrics.items()])
+    path = new_folder(spark, f"stage-{label}")
+    observed.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), observation.get
