@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import join_small
-from curbside.sources.files import chosen_files, is_loadable_name
 from curbside.sources.headers import file_columns
 
 
@@ -23,16 +22,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def lines_of_chosen_files(lines: DataFrame, listing: DataFrame, folder: str) -> DataFrame:
-    """Keep the lines whose file belongs to `folder` and is one a load reads.
-
-    The name test is pushed into the scan of the lines; folder membership is a semi join against
-    the listing, which has one row per file.
-    """
-    files = chosen_files(listing, folder).select(F.col("file_name").alias("source_file"))
-    return join_small(lines.where(is_loadable_name("source_file")), files, "source_file", "left_semi")
-
-
 def bind_to_headers(
     lines: DataFrame, listing: DataFrame, folder: str, raw_columns: Iterable[str]
 ) -> DataFrame:

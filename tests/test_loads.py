@@ -192,3 +192,19 @@ def test_merge_keeps_latest_version_and_is_idempotent(spark):
     assert got == [(1, 11.0), (2, 21.0), (3, 30.0), (4, 40.0), (5, 50.0)]
     twice = sorted(tuple(r) for r in merge_latest(once, incoming).collect())
     assert twice == sorted(tuple(r) for r in once.collect())
+
+
+def test_merge_of_a_small_export_equals_the_full_merge(spark):
+    from curbside.plans.merge import merge_small_into_large
+    from curbside.schemas import TICKET_COLUMNS
+    from curbside.sinks.tables import conform_schema
+
+    def tickets(rows):
+        df = spark.createDataFrame(rows, "ticket_id bigint, fine_amount double, last_modified timestamp_ntz")
+        return conform_schema(df, TICKET_COLUMNS)
+
+    stored = tickets([(i, float(i), dt.datetime(2024, 1, 1 + i % 5)) for i in range(50)] + [(60, 1.0, None)])
+    incoming = tickets([(i, 100.0 + i, dt.datetime(2024, 1, 3)) for i in range(40, 70, 3)])
+    full = sorted(tuple(r) for r in merge_latest(stored, incoming).collect())
+    small = sorted(tuple(r) for r in merge_small_into_large(stored, incoming, incoming.count()).collect())
+    assert full == small
