@@ -167,6 +167,18 @@ def weather_gap_hours(spark: SparkSession, folder: str) -> DataFrame:
     return insights.weather_gap_hours(spark, _readings(spark, folder))
 
 
+def disposition_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.disposition_lag(_violations(spark, folder))
+
+
+def daily_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.daily_weather_summary(_readings(spark, folder))
+
+
+def agency_speeding_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.agency_speeding_revenue(_violations(spark, folder))
+
+
 # ----- loads -----------------------------------------------------------------------------
 
 

@@ -142,3 +142,70 @@ def weather_gap_hours(spark: SparkSession, readings: DataFrame) -> DataFrame:
         "hour_start", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings")
     )
     return counted.where(F.col("readings") != 1)
+
+
+def disposition_lag(tickets: DataFrame) -> DataFrame:
+    """How long tickets take to be disposed, per disposition type and issue month.
+
+    tickets counts all rows of the group; disposed those with both dates; avg_lag_days and
+    max_lag_days measure days from issue to disposition over the disposed ones; before_issue counts
+    dispositions dated before the issue date, a sign of a mistyped date. Open tickets (no
+    disposition) form the NULL disposition_type group.
+    """
+    lag = F.datediff("disposition_date", "issue_date")
+    return tickets.groupBy(
+        "disposition_type", F.year("issue_date").alias("year"), F.month("issue_date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count(lag).alias("disposed"),
+        F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag < 0).alias("before_issue"),
+    )
+
+
+def daily_weather_summary(readings: DataFrame) -> DataFrame:
+    """One row per day with readings: how many, how many wet, total rain and temperature range.
+
+    This is the per-day weather side that the ticket-weather reports join to, as a table of its
+    own. Rain is summed exactly and rounded half up to 2 places; NULL when all rain is NULL.
+    """
+    from curbside.functions.numbers import round_half_up
+
+    return readings.groupBy(reading_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(is_rainy("rain")).alias("wet_readings"),
+        round_half_up(exact_sum("rain"), 2).alias("total_rain"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+    )
+
+
+def agency_speeding_revenue(tickets: DataFrame) -> DataFrame:
+    """Speeding fines above ten mph over, issued and paid, per agency name group and month.
+
+    The speeding report sums fines per month only; this splits them by agency (names compared
+    ignoring case and accents) and adds what was paid. Descriptions are tested once per distinct
+    description, like the report does.
+    """
+    from curbside.functions.text import ci_key, contains_all, contains_none
+    from curbside.plans.reports import MINOR_SPEEDING_TERMS, SPEEDING_TERMS
+
+    per_desc = tickets.groupBy(
+        F.year("issue_date").alias("year"),
+        F.month("issue_date").alias("month"),
+        F.col("issuing_agency_name").alias("_agency"),
+        F.col("violation_desc").alias("_desc"),
+    ).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.col("fine_amount").cast("decimal(18,6)")).alias("_issued"),
+        F.sum(F.col("total_paid").cast("decimal(18,6)")).alias("_paid"),
+    )
+    speeding_desc = contains_all("_desc", SPEEDING_TERMS) & contains_none("_desc", MINOR_SPEEDING_TERMS)
+    speeding = per_desc.where(F.when(F.col("_rows") > 0, speeding_desc).otherwise(F.lit(False)))
+    return speeding.groupBy("year", "month", ci_key("_agency").alias("_agency_key")).agg(
+        F.min("_agency").alias("issuing_agency_name"),
+        F.sum("_rows").cast("bigint").alias("tickets"),
+        F.sum("_issued").cast("double").alias("fines_issued"),
+        F.sum("_paid").cast("double").alias("fines_paid"),
+    ).select("year", "month", "issuing_agency_name", "tickets", "fines_issued", "fines_paid")
