@@ -16,20 +16,13 @@ from curbside.functions.flags import yes_flag
 from curbside.functions.numbers import to_double, to_whole_number
 from curbside.functions.temporal import calendar_date, hhmm_seconds, wall_clock_timestamp
 from curbside.functions.tokens import nullify_tokens
-from curbside.operators.shaping import add_missing_columns, rename_columns, select_existing
 from curbside.schemas import (
     LINE_COLUMNS,
     TICKET_COLUMNS,
     TICKET_NUMERIC_RAW,
-    TICKET_RENAMES,
     WEATHER_COLUMNS,
     WEATHER_DEFAULTS,
-    WEATHER_RENAMES,
     WEATHER_TEXT_RAW,
-    ticket_names,
-    ticket_struct,
-    weather_names,
-    weather_struct,
 )
 
 # Ticket columns that the cleaning chain reads unconditionally, under their raw names.
@@ -117,33 +110,65 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
 
 
+def _parser_for(spec) -> callable:
+    """The parsing rule of a stored ticket column, applied to its token-cleaned raw text."""
+    if spec.name == "ticket_id":
+        return to_whole_number
+    if spec.name in ("issue_date", "disposition_date"):
+        return calendar_date
+    if spec.name == "last_modified":
+        return wall_clock_timestamp
+    if spec.name == "issue_time":
+        return hhmm_seconds
+    if spec.name == "accident":
+        return yes_flag
+    if spec.raw_name in TICKET_NUMERIC_RAW:
+        return to_double
+    return lambda c: c
+
+
 def clean_ticket_lines(lines: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Raw ticket lines -> typed ticket rows (29 declared columns), one row per line with an id.
 
-    Order of steps: NULL tokens, renames, projection to the declared columns, id parsing and the
-    drop of lines without an id, dates and timestamps, HHMM times, accident flags, numbers, then
-    NULL columns for anything the input lacked. `keep` names extra columns (such as source_file
-    and line_no) carried through unchanged after the declared ones.
+    The steps (missing-value tokens, renames, projection to the declared columns, id parsing and
+    the drop of lines without an id, dates and wall-clock timestamps, HHMM times, accident flags,
+    numbers, NULL columns for anything the input lacks) are planned as two projections: one that
+    turns tokens into NULL, one that parses. Each token test thus runs once per value however
+    many parsing expressions read it. `keep` names extra columns (such as source_file and
+    line_no) carried through unchanged after the declared ones.
     """
-    require_columns(lines, TICKET_REQUIRED_RAW, "ticket input")
-    keep = [k for k in keep if k in lines.columns]
-    df = nullify_text_columns(lines, exclude=list(LINE_COLUMNS) + ["extra_fields"])
-    df = rename_columns(df, TICKET_RENAMES)
-    df = select_existing(df, ticket_names(), keep=keep)
-    df = df.withColumn("ticket_id", to_whole_number("ticket_id")).where(F.col("ticket_id").isNotNull())
-    df = coerce_timestamps(df, date_cols=("issue_date", "disposition_date"), timestamp_cols=("last_modified",))
-    df = clean_hhmm_times(df, "issue_time")
-    df = clean_flags(df, "accident")
-    df = coerce_numeric(df, TICKET_NUMERIC_RAW)
-    df = add_missing_columns(df, ticket_struct())
-    return df.select(*[F.col(c.name).cast(c.data_type) for c in TICKET_COLUMNS], *keep)
+    present = set(lines.columns)
+    missing = [c for c in TICKET_REQUIRED_RAW if c not in present]
+    if missing:
+        raise ValueError(f"ticket input lacks required column(s): {', '.join(missing)}")
+    keep = [k for k in keep if k in present]
+    raw = [c.raw_name for c in TICKET_COLUMNS if c.raw_name in present]
+    tokens_cleared = lines.select(*[nullify_tokens(r).alias(r) for r in raw], *keep)
+    parsed = []
+    for spec in TICKET_COLUMNS:
+        if spec.raw_name in present:
+            value = _parser_for(spec)(F.col(spec.raw_name))
+        else:
+            value = F.lit(None)
+        parsed.append(value.cast(spec.data_type).alias(spec.name))
+    typed = tokens_cleared.select(*parsed, *keep)
+    return typed.where(F.col("ticket_id").isNotNull())
 
 
 def parse_weather_measures(lines: DataFrame) -> DataFrame:
     """NULL tokens, then every raw weather measure that is not text parsed as a double."""
-    df = nullify_text_columns(lines, exclude=LINE_COLUMNS)
-    numeric = [c.raw_name for c in WEATHER_COLUMNS if c.raw_name and c.raw_name not in WEATHER_TEXT_RAW]
-    return coerce_numeric(df, numeric)
+    fields = lines.schema.fields
+    names = [f.name for f in fields]
+    cleared = lines.select(
+        *[
+            nullify_tokens(f.name).alias(f.name)
+            if isinstance(f.dataType, T.StringType) and f.name not in LINE_COLUMNS
+            else F.col(f.name)
+            for f in fields
+        ]
+    )
+    numeric = {c.raw_name for c in WEATHER_COLUMNS if c.raw_name and c.raw_name not in WEATHER_TEXT_RAW}
+    return cleared.select(*[to_double(n).alias(n) if n in numeric else F.col(n) for n in names])
 
 
 def clean_weather_lines(
@@ -151,25 +176,36 @@ def clean_weather_lines(
 ) -> DataFrame:
     """Raw weather lines -> typed readings (23 declared columns, no id), before deduplication.
 
-    Projection to the 23 raw names happens before renaming; lines without a valid timestamp are
-    dropped; numbers are parsed; then defaults are filled, each only for a column that some input
-    file has (`present`, raw names; None means the columns of `lines`). Rain is never filled.
+    Only the 23 raw names are read (projection before renaming); tokens become NULL; lines
+    without a valid timestamp are dropped; numbers are parsed; then defaults are filled, each only
+    for a column that some input file has (`present`, raw names; None means the columns of
+    `lines`). Rain is never filled. Planned as two projections and a filter.
     """
-    require_columns(lines, WEATHER_REQUIRED_RAW, "weather input")
-    keep = [k for k in keep if k in lines.columns]
-    raw_names = [c.raw_name for c in WEATHER_COLUMNS if c.raw_name]
-    df = select_existing(lines, raw_names, keep=keep)
-    df = parse_weather_measures(df)
-    df = rename_columns(df, WEATHER_RENAMES)
-    df = df.withColumn("date_time", wall_clock_timestamp("date_time"))
-    df = drop_null_rows(df, ["date_time"])
-    present_raw = set(lines.columns) if present is None else set(present)
-    present_stored = {WEATHER_RENAMES[r] for r in present_raw if r in WEATHER_RENAMES}
-    df = fill_defaults(df, WEATHER_DEFAULTS, present_stored)
-    df = add_missing_columns(df, weather_struct())
-    return df.select(
-        *[F.col(c.name).cast(c.data_type) for c in WEATHER_COLUMNS if c.name != "record_id"], *keep
-    )
+    cols = set(lines.columns)
+    if "datetime" not in cols:
+        raise ValueError("weather input lacks required column(s): datetime")
+    keep = [k for k in keep if k in cols]
+    present_raw = cols if present is None else set(present)
+    defaults = {c.raw_name: WEATHER_DEFAULTS[c.name] for c in WEATHER_COLUMNS if c.name in WEATHER_DEFAULTS}
+    body = [c for c in WEATHER_COLUMNS if c.name != "record_id"]
+    raw = [c.raw_name for c in body if c.raw_name in cols]
+    cleared = lines.select(*[nullify_tokens(r).alias(r) for r in raw], *keep)
+    parsed = []
+    for spec in body:
+        r = spec.raw_name
+        if r not in cols:
+            value = F.lit(None)
+        elif r == "datetime":
+            value = wall_clock_timestamp(F.col(r))
+        elif r in WEATHER_TEXT_RAW:
+            value = F.col(r)
+        else:
+            value = to_double(F.col(r))
+        if r in defaults and r in present_raw:
+            value = F.coalesce(value, F.lit(defaults[r]))
+        parsed.append(value.cast(spec.data_type).alias(spec.name))
+    typed = cleared.select(*parsed, *keep)
+    return typed.where(F.col("date_time").isNotNull())
 
 
 __all__ = [
@@ -186,5 +222,4 @@ __all__ = [
     "nullify_text_columns",
     "parse_weather_measures",
     "require_columns",
-    "weather_names",
 ]

@@ -31,10 +31,10 @@ def optional_column(df: DataFrame, name: str, data_type: T.DataType | str) -> Da
 
 
 def add_missing_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add every field of `schema` that `df` lacks as a typed NULL column."""
-    for field in schema.fields:
-        df = optional_column(df, field.name, field.dataType)
-    return df
+    """Add every field of `schema` that `df` lacks as a typed NULL column (in one projection)."""
+    have = set(df.columns)
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in have}
+    return df.withColumns(absent) if absent else df
 
 
 def computed_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
