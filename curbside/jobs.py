@@ -15,21 +15,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.numbers import round_half_up, to_double, to_whole_number
+from curbside.functions.numbers import round_half_up
 from curbside.functions.temporal import (
-    calendar_date,
     day_name as _day_name,
     day_number,
-    hhmm_seconds,
     hour_of_seconds,
     wall_clock_timestamp,
 )
 from curbside.functions.text import contains_all, contains_none
 from curbside.functions.tokens import nullify_tokens
-from curbside.functions.flags import yes_flag
 from curbside.functions.weather import is_rainy, rain_label as _rain_label
 from curbside.operators import grouping
+from curbside.operators.cleaning import clean_flags as _clean_flags
+from curbside.operators.cleaning import clean_hhmm_times as _clean_hhmm_times
+from curbside.operators.cleaning import coerce_numeric as _coerce_numeric
+from curbside.operators.cleaning import coerce_timestamps as _coerce_timestamps
 from curbside.operators.cleaning import distinct_rows as _distinct
+from curbside.operators.cleaning import drop_invalid_keys as _drop_invalid_keys
+from curbside.operators.cleaning import drop_null_rows as _drop_null_rows
 from curbside.operators.cleaning import fill_defaults as _fill_defaults
 from curbside.operators.cleaning import nullify_text_columns, parse_weather_measures
 from curbside.operators.joins import join_on_date as _join_on_date
@@ -301,21 +304,16 @@ def optional_column(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _ticket_lines(spark, folder)
-    return lines.select(
-        "source_file", "line_no",
-        *[to_double(c).alias(c) for c in ("fine_amount", "total_paid", "penalty_1", "latitude", "longitude")],
-    )
+    cols = ("fine_amount", "total_paid", "penalty_1", "latitude", "longitude")
+    lines = _ticket_lines(spark, folder).select("source_file", "line_no", *cols)
+    return _coerce_numeric(lines, cols)
 
 
 def coerce_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _ticket_lines(spark, folder)
-    return lines.select(
-        "source_file", "line_no",
-        calendar_date("issue_date").alias("issue_date"),
-        calendar_date("disposition_date").alias("disposition_date"),
-        wall_clock_timestamp("gis_last_mod_dttm").alias("last_modified"),
+    lines = _ticket_lines(spark, folder).select(
+        "source_file", "line_no", "issue_date", "disposition_date", F.col("gis_last_mod_dttm").alias("last_modified")
     )
+    return _coerce_timestamps(lines, date_cols=("issue_date", "disposition_date"), timestamp_cols=("last_modified",))
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,25 +325,24 @@ def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_invalid_keys(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _ticket_lines(spark, folder)
-    ids = lines.select("source_file", "line_no", to_whole_number("objectid").alias("ticket_id"))
-    return ids.where(F.col("ticket_id").isNotNull())
+    lines = _ticket_lines(spark, folder).select("source_file", "line_no", "objectid")
+    return _drop_invalid_keys(lines, "objectid", "ticket_id")
 
 
 def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
     lines = _weather_lines(spark, folder)
     parsed = lines.select("source_file", "line_no", wall_clock_timestamp("datetime").alias("date_time"))
-    return parsed.dropna(subset=["date_time"])
+    return _drop_null_rows(parsed, ["date_time"])
 
 
 def clean_hhmm_times(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _ticket_lines(spark, folder)
-    return lines.select("source_file", "line_no", hhmm_seconds(nullify_tokens("issue_time")).alias("issue_time"))
+    lines = nullify_text_columns(_ticket_lines(spark, folder).select("source_file", "line_no", "issue_time"))
+    return _clean_hhmm_times(lines, "issue_time")
 
 
 def clean_flags(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _ticket_lines(spark, folder)
-    return lines.select("source_file", "line_no", yes_flag("accident_indicator").alias("accident"))
+    lines = _ticket_lines(spark, folder).select("source_file", "line_no", F.col("accident_indicator").alias("accident"))
+    return _clean_flags(lines, "accident")
 
 
 # ----- operators over the stored tables --------------------------------------------------

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from curbside.jobs import new_database
 from curbside.plans.merge import merge_latest
