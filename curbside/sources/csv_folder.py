@@ -25,8 +25,12 @@ from curbside.sinks.storage import stage
 from curbside.sources.files import CSV_SUFFIX
 from curbside.sources.headers import normalized_name
 
-# Marks "no value" in the CSV reader so that an empty field reads as '' and a missing one as NULL.
-_NO_NULL_TEXT = "\u0000no-null-token\u0000"
+# Column where Spark's CSV reader keeps the raw text of a record whose field count differs from
+# the read schema (every record here, as the schema is wider than any header).
+_RAW_RECORD = "_corrupt_record"
+
+# A quoted field, doubled quotes included; possessive quantifiers keep long fields cheap.
+_QUOTED_SPAN = r'"(?:[^"]++|"")*+"'
 
 
 def _field_names(width: int) -> list[str]:
@@ -45,12 +49,17 @@ def _empty_lines(spark: SparkSession, raw_columns: Sequence[str]) -> DataFrame:
 def scan_fields(spark: SparkSession, folder: str, max_fields: int = 64, multi_line: bool = True) -> DataFrame | None:
     """Every record of the folder's CSV files as an array of text fields, with file and line number.
 
-    Returns None when the folder has no file to read. The CSV text is parsed once: the records,
+    `field_count` is the number of fields the record really has, counted on its raw text (commas
+    outside quoted spans): Spark reads an unquoted empty field as NULL, so a trailing empty field
+    and a missing one look alike in `fields`. Returns None when the folder has no file to read. The CSV text is parsed once: the records,
     each tagged with a position that increases within its file split, are staged as Parquet under
     the shared folder. Records are then numbered per file from the staged copy: per-split counts
     (one row per split) give each split's offset in its file.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in _field_names(max_fields)])
+    schema = T.StructType(
+        [T.StructField(n, T.StringType()) for n in _field_names(max_fields)]
+        + [T.StructField(_RAW_RECORD, T.StringType())]
+    )
     try:
         raw = (
             spark.read.schema(schema)
@@ -58,18 +67,21 @@ def scan_fields(spark: SparkSession, folder: str, max_fields: int = 64, multi_li
             .option("multiLine", str(multi_line).lower())
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", _NO_NULL_TEXT)
-            .option("emptyValue", "")
             .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", _RAW_RECORD)
             .option("pathGlobFilter", f"*{CSV_SUFFIX}")
             .option("recursiveFileLookup", "false")
             .csv(f"{folder.rstrip('/')}/*{CSV_SUFFIX}")
         )
     except AnalysisException:
         return None
+    record = F.col(_RAW_RECORD)
+    unquoted = F.regexp_replace(record, _QUOTED_SPAN, "")
+    counted = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
     tagged = stage(
         raw.select(
             F.array(*_field_names(max_fields)).alias("fields"),
+            F.when(record.isNull(), F.lit(max_fields)).otherwise(counted).cast("int").alias("field_count"),
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("_metadata.file_modification_time").alias("_modified"),
@@ -85,7 +97,13 @@ def scan_fields(spark: SparkSession, folder: str, max_fields: int = 64, multi_li
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = join_small(tagged, blocks.drop("_n"), ["source_file", "_block"], "inner")
     line_no = (F.col("_offset") + F.col("_ord") - F.col("_first") + 1).cast("int")
-    return numbered.select("fields", "source_file", line_no.alias("line_no"), "_modified")
+    return numbered.select("fields", "field_count", "source_file", line_no.alias("line_no"), "_modified")
+
+
+def _present_fields() -> F.Column:
+    """The record's fields up to its field count, empty fields as ''."""
+    upto = F.slice("fields", 1, F.least(F.col("field_count"), F.size("fields")))
+    return F.transform(upto, lambda f: F.coalesce(f, F.lit("")))
 
 
 def csv_listing(scanned: DataFrame, folder_label: str) -> DataFrame:
@@ -94,7 +112,7 @@ def csv_listing(scanned: DataFrame, folder_label: str) -> DataFrame:
     return heads.select(
         F.col("source_file").alias("file_name"),
         F.lit(folder_label).alias("folder"),
-        F.concat_ws(",", F.array_compact("fields")).alias("header"),
+        F.concat_ws(",", _present_fields()).alias("header"),
         F.col("_modified").alias("modified_at"),
     )
 
@@ -124,21 +142,25 @@ def read_csv_lines(
     listing = csv_listing(scanned, label)
     headers = scanned.where(F.col("line_no") == 1).select(
         "source_file",
-        F.transform(F.array_compact("fields"), lambda f: normalized_name(f)).alias("names"),
+        F.transform(_present_fields(), lambda f: normalized_name(f)).alias("names"),
+        F.col("field_count").alias("_header_fields"),
     )
-    too_wide = headers.where(F.size("names") >= max_fields).limit(1).collect()
+    too_wide = headers.where(F.col("_header_fields") >= max_fields).limit(1).collect()
     if too_wide:
         raise ValueError(f"{too_wide[0].source_file}: header has {max_fields} or more fields; raise max_fields")
     clash = headers.where(F.size(F.array_distinct("names")) < F.size("names")).limit(1).collect()
     if clash:
         raise ValueError(f"{clash[0].source_file}: header fields collide after normalization")
-    body = join_small(scanned.where(F.col("line_no") > 1), headers, "source_file", "inner")
+    body = join_small(scanned.where(F.col("line_no") > 1), headers.drop("_header_fields"), "source_file", "inner")
     width = F.size("names")
     values = []
     for c in raw_columns:
         pos = F.array_position("names", F.lit(c))
         values.append(F.when(pos > 0, F.element_at("fields", pos.cast("int"))).alias(c))
-    beyond = F.filter(F.slice("fields", width + 1, F.lit(max_fields) - width), lambda x: x.isNotNull())
-    extra = F.when(F.size(beyond) > 0, beyond).alias("extra_fields")
+    beyond = F.transform(
+        F.slice("fields", width + 1, F.greatest(F.col("field_count") - width, F.lit(1))),
+        lambda f: F.coalesce(f, F.lit("")),
+    )
+    extra = F.when(F.col("field_count") > width, beyond).alias("extra_fields")
     lines = body.select(*values, "source_file", "line_no", extra)
     return lines, listing

@@ -18,6 +18,7 @@ def folder(scratch):
         '1,2024-07-03,930,"SPEED, ""FAST""\nOVER",100,Y,\n'
         "2,2024-07-04,1015\n"
         "3,2024-07-05,1100,RED LIGHT,50,N,,extra\n"
+        "5,2024-07-07,1200,RED LIGHT,50,N,,\n"
     )
     (scratch / "b.csv").write_text(
         "fine_amount,objectid,issue_time,issue_date,accident_indicator,disposition_date\n"
@@ -33,7 +34,7 @@ def folder(scratch):
 def test_only_lower_case_csv_files_directly_in_the_folder_are_read(spark, folder):
     lines, listing = read_csv_lines(spark, str(folder), COLS, TICKET_FOLDER)
     assert sorted(r.file_name for r in listing.collect()) == ["a.csv", "b.csv"]
-    assert sorted(r.objectid for r in lines.collect()) == ["1", "2", "3", "4"]
+    assert sorted(r.objectid for r in lines.collect()) == ["1", "2", "3", "4", "5"]
 
 
 def test_each_file_is_bound_by_its_own_header(spark, folder):
@@ -43,6 +44,7 @@ def test_each_file_is_bound_by_its_own_header(spark, folder):
     assert (got["1"].source_file, got["1"].line_no) == ("a.csv", 2)
     assert got["2"].fine_amount is None and got["2"].extra_fields is None      # short line padded
     assert got["3"].extra_fields == ["extra"]                                   # wide line flagged
+    assert got["5"].extra_fields == [""]                                        # a trailing empty field counts too
     assert (got["4"].fine_amount, got["4"].issue_date, got["4"].violation_process_desc) == ("75", "07/06/2024", None)
     assert (got["3"].line_no, got["4"].line_no) == (4, 2)
 
