@@ -11,15 +11,16 @@ import csv
 
 import pytest
 
-from curbside.plans.pipelines import clean_ticket_export
-from curbside.schemas import TICKET_FOLDER, TICKET_RAW_COLUMNS
+from curbside.plans.pipelines import clean_ticket_export, clean_weather_export
+from curbside.schemas import TICKET_FOLDER, TICKET_RAW_COLUMNS, WEATHER_FOLDER, WEATHER_RAW_COLUMNS
 from curbside.sources.csv_folder import read_csv_lines
 from curbside.sources.headers import normalize_name
+from tests.compare import rows_of, same_bag
 
 
-def write_folder(spark, table_folder, target):
-    listing = spark.read.parquet(f"{table_folder}/source_files.parquet").where(f"folder = '{TICKET_FOLDER}'")
-    lines = spark.read.parquet(f"{table_folder}/ticket_rows.parquet").toPandas()
+def write_folder(spark, table_folder, target, folder=TICKET_FOLDER, table="ticket_rows"):
+    listing = spark.read.parquet(f"{table_folder}/source_files.parquet").where(f"folder = '{folder}'")
+    lines = spark.read.parquet(f"{table_folder}/{table}.parquet").toPandas()
     for f in listing.collect():
         names = f.header.split(",")
         mine = lines[lines.source_file == f.file_name].sort_values("line_no")
@@ -33,7 +34,7 @@ def write_folder(spark, table_folder, target):
                 for n in names:
                     v = row.get(normalize_name(n))
                     values.append("" if v is None else v)
-                extra = row["extra_fields"]
+                extra = row.get("extra_fields")
                 if extra is not None:
                     values.extend("" if e is None else e for e in extra)
                 writer.writerow(values)
@@ -52,3 +53,15 @@ def test_csv_files_load_like_the_landed_lines(spark, data_root, scratch, scale):
     want = sorted(tuple(r) for r in from_table.collect())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_weather_csv_files_load_like_the_landed_lines(spark, data_root, scratch):
+    folder = data_root / "sf0.01"
+    write_folder(spark, folder, scratch, WEATHER_FOLDER, "weather_rows")
+    lines, listing = read_csv_lines(spark, str(scratch), WEATHER_RAW_COLUMNS, WEATHER_FOLDER)
+    from_files = clean_weather_export(lines, listing)
+    from_table = clean_weather_export(
+        spark.read.parquet(f"{folder}/weather_rows.parquet"), spark.read.parquet(f"{folder}/source_files.parquet")
+    )
+    ok, detail = same_bag(rows_of(from_files.collect()), rows_of(from_table.collect()))
+    assert ok, detail
