@@ -159,3 +159,19 @@ def ticket_quarantine(
         .withColumn("reason", F.lit("duplicate"))
     )
     return early.unionByName(dups)
+
+
+def load_ticket_folder(spark: SparkSession, csv_folder: str, table: str) -> LoadResult:
+    """Read a folder of ticket CSV files (each bound by its own header) and load it into `table`."""
+    from curbside.sources.csv_folder import read_csv_lines
+
+    lines, listing = read_csv_lines(spark, csv_folder, TICKET_RAW_COLUMNS, TICKET_FOLDER)
+    return load_tickets(spark, lines, listing, table)
+
+
+def load_weather_folder(spark: SparkSession, csv_folder: str, table: str) -> LoadResult:
+    """Read a folder of monthly weather CSV files and append them to `table` with new ids."""
+    from curbside.sources.csv_folder import read_csv_lines
+
+    lines, listing = read_csv_lines(spark, csv_folder, WEATHER_RAW_COLUMNS, WEATHER_FOLDER)
+    return load_weather(spark, lines, listing, table)

@@ -46,12 +46,21 @@ def _empty_lines(spark: SparkSession, raw_columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([], T.StructType(fields))
 
 
-def scan_fields(spark: SparkSession, folder: str, max_fields: int = 64, multi_line: bool = True) -> DataFrame | None:
+def _csv_paths(folder: str | Sequence[str]) -> str | list[str]:
+    if isinstance(folder, str):
+        return f"{folder.rstrip('/')}/*{CSV_SUFFIX}"
+    return list(folder)
+
+
+def scan_fields(
+    spark: SparkSession, folder: str | Sequence[str], max_fields: int = 64, multi_line: bool = True
+) -> DataFrame | None:
     """Every record of the folder's CSV files as an array of text fields, with file and line number.
 
     `field_count` is the number of fields the record really has, counted on its raw text (commas
     outside quoted spans): Spark reads an unquoted empty field as NULL, so a trailing empty field
-    and a missing one look alike in `fields`. Returns None when the folder has no file to read. The CSV text is parsed once: the records,
+    and a missing one look alike in `fields`. `folder` is a folder (its `*.csv` files are read) or
+    an explicit list of file paths. Returns None when there is no file to read. The CSV text is parsed once: the records,
     each tagged with a position that increases within its file split, are staged as Parquet under
     the shared folder. Records are then numbered per file from the staged copy: per-split counts
     (one row per split) give each split's offset in its file.
@@ -71,7 +80,7 @@ def scan_fields(spark: SparkSession, folder: str, max_fields: int = 64, multi_li
             .option("columnNameOfCorruptRecord", _RAW_RECORD)
             .option("pathGlobFilter", f"*{CSV_SUFFIX}")
             .option("recursiveFileLookup", "false")
-            .csv(f"{folder.rstrip('/')}/*{CSV_SUFFIX}")
+            .csv(_csv_paths(folder))
         )
     except AnalysisException:
         return None
@@ -119,7 +128,7 @@ def csv_listing(scanned: DataFrame, folder_label: str) -> DataFrame:
 
 def read_csv_lines(
     spark: SparkSession,
-    folder: str,
+    folder: str | Sequence[str],
     raw_columns: Sequence[str],
     folder_label: str | None = None,
     max_fields: int = 64,
@@ -127,12 +136,18 @@ def read_csv_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Read a folder of headered CSV files into (raw lines, file listing).
 
-    Every value stays text, exactly as written (missing-value tokens are handled later by the
+    `folder` may also be an explicit list of CSV file paths (as an incremental load passes the
+    files of one batch). Every value stays text, exactly as written (missing-value tokens are handled later by the
     cleaning steps). `max_fields` must exceed the widest header; a wider header fails the read.
     `multi_line` allows quoted line breaks (each file is then read by one task); turn it off for
     very large files with single-line records so that they split across tasks.
     """
-    label = folder_label if folder_label is not None else folder.rstrip("/").rsplit("/", 1)[-1]
+    if folder_label is not None:
+        label = folder_label
+    elif isinstance(folder, str):
+        label = folder.rstrip("/").rsplit("/", 1)[-1]
+    else:
+        label = ""
     scanned = scan_fields(spark, folder, max_fields, multi_line)
     if scanned is None:
         empty_listing = spark.createDataFrame(

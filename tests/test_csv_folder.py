@@ -60,3 +60,13 @@ def test_pipeline_runs_on_a_folder_of_files(spark, folder):
 def test_empty_folder_reads_no_lines(spark, scratch):
     lines, listing = read_csv_lines(spark, str(scratch), COLS, TICKET_FOLDER)
     assert lines.count() == 0 and listing.count() == 0
+
+
+def test_folder_loads_into_a_catalog_table(spark, folder):
+    from curbside.jobs import new_database
+    from curbside.plans.pipelines import load_ticket_folder
+    from curbside.sinks.tables import TICKET_TABLE
+
+    db = new_database(spark, "f")
+    result = load_ticket_folder(spark, str(folder), f"{db}.{TICKET_TABLE}")
+    assert (result.rows_loaded, result.total_records) == (3, 3)
