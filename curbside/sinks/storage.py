@@ -54,14 +54,15 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 def stage_observed(
     df: DataFrame, spark: SparkSession, label: str, metrics: dict[str, Column]
-) -> tuple[DataFrame, dict]:
+) -> tuple[DataFrame, dict, str]:
     """Stage `df` like `stage` and compute aggregate `metrics` in the same pass over the rows.
 
     The metrics (for example the row count or the longest value of a column) are gathered by the
-    write job itself through an Observation, so checking them costs no extra scan.
+    write job itself through an Observation, so checking them costs no extra scan. Returns the
+    staged rows, the metrics and the staging folder (for remove_folder once it is used up).
     """
     observation = Observation(f"{label}-{uuid.uuid4().hex[:8]}")
     observed = df.observe(observation, *[m.alias(n) for n, m in metrics.items()])
     path = new_folder(spark, f"stage-{label}")
     observed.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), observation.get
+    return spark.read.parquet(path), observation.get, path
