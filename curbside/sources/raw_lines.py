@@ -17,6 +17,12 @@ from curbside.operators.joins import join_small
 from curbside.sources.headers import file_columns
 
 
+# Files whose header table may be broadcast (one row of about 30 names each, roughly 15 MB at the
+# limit). A larger listing is joined by shuffling on the file name; adaptive execution splits a
+# file that holds a large share of the lines.
+HEADER_BROADCAST_FILES = 20_000
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table `name` stored as `<folder>/<name>.parquet`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -31,7 +37,7 @@ def bind_to_headers(
     for it, whatever the line holds. Lines of files missing from the listing are dropped.
     """
     present = file_columns(listing, folder)
-    joined = join_small(lines, present, "source_file", "inner")
+    joined = join_small(lines, present, "source_file", "inner", max_rows=HEADER_BROADCAST_FILES)
     bound = [
         F.when(F.array_contains("header_names", c), F.col(c)).alias(c)
         for c in raw_columns
