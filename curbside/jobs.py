@@ -178,6 +178,10 @@ def daily_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
     return insights.daily_weather_summary(_readings(spark, folder))
 
 
+def site_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.site_hour_profile(_violations(spark, folder))
+
+
 def agency_speeding_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return insights.agency_speeding_revenue(_violations(spark, folder))
 

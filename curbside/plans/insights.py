@@ -209,3 +209,16 @@ def agency_speeding_revenue(tickets: DataFrame) -> DataFrame:
         F.sum("_issued").cast("double").alias("fines_issued"),
         F.sum("_paid").cast("double").alias("fines_paid"),
     ).select("year", "month", "issuing_agency_name", "tickets", "fines_issued", "fines_paid")
+
+
+def site_hour_profile(tickets: DataFrame) -> DataFrame:
+    """Tickets and accidents per (location, hour of day), for tickets with a time.
+
+    Shows when each site, the dominant camera site included, issues its tickets. Partial
+    aggregation merges a hot site's rows within each task before the shuffle.
+    """
+    timed = tickets.where(F.col("issue_time").isNotNull())
+    return timed.groupBy("location", hour_of_seconds("issue_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("accident")).alias("accidents"),
+    )
