@@ -50,7 +50,10 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     already have enough partitions (every large input) are returned unchanged, with no shuffle.
     Defaults to the session's default parallelism.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) cannot report partitions.
         return df
-    return df.repartition(wanted)
+    return df if current >= wanted else df.repartition(wanted)

@@ -18,7 +18,10 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for staged data and job tables, from the session's checkpoint setting."""
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set: point it at a shared folder that every executor "
@@ -45,9 +48,16 @@ def stage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (staged data), through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """Delete a folder this run created (staged data), through the Hadoop file system API.
+
+    Removal is housekeeping: where the file system cannot be reached from this process (a remote
+    client session), the folder is left for the shared folder's retention policy.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(conf).delete(hpath, True)
 
