@@ -60,3 +60,19 @@ def test_pair_counts_equal_brute_force(spark, tickets, readings):
         for d, acc in tickets if acc for rd, _, r in readings if d == rd
     )
     assert dict(tuple(r) for r in reports.accidents_by_weather(t, w).collect()) == dict(labels)
+
+
+def test_loads_do_not_depend_on_line_order_or_partitioning(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from curbside.plans.pipelines import clean_ticket_export, clean_weather_export
+
+    folder = data_root / "sf0.001"
+    listing = spark.read.parquet(str(folder / "source_files.parquet"))
+    tickets = spark.read.parquet(str(folder / "ticket_rows.parquet"))
+    weather = spark.read.parquet(str(folder / "weather_rows.parquet"))
+    for clean, lines in ((clean_ticket_export, tickets), (clean_weather_export, weather)):
+        as_is = rows_of(clean(lines, listing).collect())
+        shuffled = lines.orderBy(F.rand(7)).repartition(5)
+        reordered = shuffled.select(*reversed(lines.columns))
+        assert Counter(rows_of(clean(reordered, listing.orderBy(F.rand(3))).collect())) == Counter(as_is)
