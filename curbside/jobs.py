@@ -108,38 +108,47 @@ def new_database(spark: SparkSession, label: str) -> str:
 
 
 def monthly_tickets_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per calendar month and agency name group (case and accents ignored)."""
     return reports.monthly_tickets_by_agency(_violations(spark, folder))
 
 
 def agency_tickets_since(spark: SparkSession, folder: str, cutoff: str = reports.RECENT_CUTOFF) -> DataFrame:
+    """Tickets per agency name group issued on or after `cutoff`, busiest first."""
     return reports.agency_tickets_since(_violations(spark, folder), cutoff)
 
 
 def avg_tickets_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded mean tickets per issue day for each weekday; NULL dates form one row."""
     return reports.avg_tickets_by_weekday(_violations(spark, folder))
 
 
 def tickets_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Total tickets per hour of day (under the per-hour average column name)."""
     return reports.tickets_by_hour(_violations(spark, folder))
 
 
 def tickets_during_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of (ticket, rainy reading on its issue date) pairs."""
     return reports.tickets_during_rain(_violations(spark, folder), _readings(spark, folder))
 
 
 def monthly_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain per calendar month, rounded half up to 2 places."""
     return reports.monthly_precipitation(_readings(spark, folder))
 
 
 def accidents_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """(Accident ticket, same-day reading) pairs per rain label."""
     return reports.accidents_by_weather(_violations(spark, folder), _readings(spark, folder))
 
 
 def monthly_speeding_fines(spark: SparkSession, folder: str) -> DataFrame:
+    """Fines per month for speeding above ten mph over, with the descriptions involved."""
     return reports.monthly_speeding_fines(_violations(spark, folder))
 
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute and save the eight reports under a new folder; one row per saved report."""
     return run_report_suite(spark, _violations(spark, folder), _readings(spark, folder), new_folder(spark, "reports"))
 
 
@@ -147,42 +156,52 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_tickets_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """True mean tickets per observed day for each hour of day."""
     return insights.mean_tickets_by_hour(_violations(spark, folder))
 
 
 def tickets_in_rainy_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets issued in an hour with a rainy reading, each counted once."""
     return insights.tickets_in_rainy_hour(_violations(spark, folder), _readings(spark, folder))
 
 
 def wet_dry_daily_accident_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per day and accident share on wet days against dry days."""
     return insights.wet_dry_daily_accident_share(_violations(spark, folder), _readings(spark, folder))
 
 
 def fines_by_agency_and_violation(spark: SparkSession, folder: str) -> DataFrame:
+    """Fines issued and paid per agency and violation code, with each pair's share."""
     return insights.fines_by_agency_and_violation(_violations(spark, folder))
 
 
 def hot_site_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, accidents and fines per location and month."""
     return insights.hot_site_report(_violations(spark, folder))
 
 
 def weather_gap_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of the weather span with no reading or with more than one."""
     return insights.weather_gap_hours(spark, _readings(spark, folder))
 
 
 def disposition_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from issue to disposition per disposition type and issue month."""
     return insights.disposition_lag(_violations(spark, folder))
 
 
 def daily_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, wet readings, total rain and temperature range per day."""
     return insights.daily_weather_summary(_readings(spark, folder))
 
 
 def site_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets and accidents per location and hour of day."""
     return insights.site_hour_profile(_violations(spark, folder))
 
 
 def agency_speeding_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Speeding fines issued and paid per agency name group and month."""
     return insights.agency_speeding_revenue(_violations(spark, folder))
 
 
@@ -202,10 +221,12 @@ def ticket_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticket_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ticket lines a load sets aside, with the reason for each."""
     return _quarantine(_ticket_lines(spark, folder), _listing(spark, folder), spark=spark)
 
 
 def ticket_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored tickets merged with the cleaned export, keeping the version modified last."""
     return write_merged_version(spark, _violations(spark, folder), ticket_rows_cleaned(spark, folder))
 
 
@@ -217,14 +238,17 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the cleaned export that repeat within it or are already stored."""
     return key_conflicts(ticket_rows_cleaned(spark, folder), _violations(spark, folder), "ticket_id")
 
 
 def load_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the stored ticket table."""
     return grouping.count_all(_violations(spark, folder), "total_records")
 
 
 def weather_load_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the stored weather table, repeated readings included."""
     return grouping.count_all(_readings(spark, folder), "total_records")
 
 
@@ -241,6 +265,7 @@ def create_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ticket table as it is."""
     return _violations(spark, folder)
 
 
@@ -254,10 +279,12 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_folder_scan(spark: SparkSession, folder: str, input_folder: str = TICKET_FOLDER) -> DataFrame:
+    """Files of an input folder that a load reads (lower-case .csv, not in sub-folders)."""
     return chosen_files(_listing(spark, folder), input_folder).select("file_name", "folder")
 
 
 def csv_scan_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket lines of the chosen files as text, bound by their own headers, tokens made NULL."""
     read = nullify_text_columns(ticket_lines_read(_ticket_lines(spark, folder), _listing(spark, folder)),
                                 exclude=_line_keys() + ["extra_fields"])
     return read.select(
@@ -267,22 +294,26 @@ def csv_scan_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_skip_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket lines that fit their header; wider lines are dropped."""
     read = fitting_lines(ticket_lines_read(_ticket_lines(spark, folder), _listing(spark, folder)))
     return read.select("source_file", "line_no", nullify_tokens("objectid").alias("objectid"))
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather lines of the chosen files with measures parsed as numbers."""
     read = parse_weather_measures(weather_lines_read(_weather_lines(spark, folder), _listing(spark, folder)))
     return read.select("source_file", "line_no", "datetime", "temp", "precip", "snow", "sealevelpressure", "preciptype")
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's header fields with the column names a load uses."""
     cols = header_columns(_listing(spark, folder))
     assert_no_collisions(cols)
     return cols
 
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all chosen weather files stacked by column name."""
     read = nullify_text_columns(weather_lines_read(_weather_lines(spark, folder), _listing(spark, folder)))
     return read.select("source_file", "line_no", "datetime", "temp", "snow", "sealevelpressure")
 
@@ -291,11 +322,13 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ticket lines under the stored column names."""
     renamed = _rename(_ticket_lines(spark, folder), TICKET_RENAMES)
     return renamed.select("source_file", "line_no", "ticket_id", "violation_desc", "accident", "last_modified")
 
 
 def select_existing(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ticket lines reduced to the declared columns that exist, in declared order."""
     raw = [c.raw_name for c in TICKET_COLUMNS]
     return _select_existing(_ticket_lines(spark, folder), raw, keep=_line_keys())
 
@@ -308,12 +341,14 @@ def optional_column(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket amounts and coordinates parsed as numbers, junk as NULL."""
     cols = ("fine_amount", "total_paid", "penalty_1", "latitude", "longitude")
     lines = _ticket_lines(spark, folder).select("source_file", "line_no", *cols)
     return _coerce_numeric(lines, cols)
 
 
 def coerce_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket dates and the modification time parsed as wall-clock values."""
     lines = _ticket_lines(spark, folder).select(
         "source_file", "line_no", "issue_date", "disposition_date", F.col("gis_last_mod_dttm").alias("last_modified")
     )
@@ -321,6 +356,7 @@ def coerce_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather lines with defaults filled for columns some file has; rain left as is."""
     listing = _listing(spark, folder)
     read = parse_weather_measures(weather_lines_read(_weather_lines(spark, folder), listing))
     raw_defaults = {"preciptype": "none", "stations": "na", "severerisk": 0.0, "snow": 0.0, "snowdepth": 0.0}
@@ -329,22 +365,26 @@ def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_invalid_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket lines with a numeric id, as integer ids."""
     lines = _ticket_lines(spark, folder).select("source_file", "line_no", "objectid")
     return _drop_invalid_keys(lines, "objectid", "ticket_id")
 
 
 def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather lines with a valid timestamp."""
     lines = _weather_lines(spark, folder)
     parsed = lines.select("source_file", "line_no", wall_clock_timestamp("datetime").alias("date_time"))
     return _drop_null_rows(parsed, ["date_time"])
 
 
 def clean_hhmm_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket times of day as seconds since midnight."""
     lines = nullify_text_columns(_ticket_lines(spark, folder).select("source_file", "line_no", "issue_time"))
     return _clean_hhmm_times(lines, "issue_time")
 
 
 def clean_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Accident indicators as booleans."""
     lines = _ticket_lines(spark, folder).select("source_file", "line_no", F.col("accident_indicator").alias("accident"))
     return _clean_flags(lines, "accident")
 
@@ -353,26 +393,31 @@ def clean_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of readings with rain above zero (0 when none)."""
     return grouping.count_all(_readings(spark, folder).where(is_rainy("rain")), "n")
 
 
 def count_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per violation code and plate state."""
     return grouping.count_by_keys(_violations(spark, folder), ["violation_code", "plate_state"])
 
 
 def sum_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fines issued and paid per violation code."""
     return grouping.sum_by_keys(
         _violations(spark, folder), ["violation_code"], {"total_fines": "fine_amount", "total_paid": "total_paid"}
     )
 
 
 def avg_of_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tickets per issue date for each agency code, over the dates it has tickets."""
     return grouping.avg_of_counts(
         _violations(spark, folder), ["issuing_agency_code", "issue_date"], ["issuing_agency_code"], "avg_tickets", "days"
     )
 
 
 def group_by_expression(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per rain label and hour of day."""
     readings = _readings(spark, folder)
     return grouping.count_by_keys(
         readings, [_rain_label("rain").alias("label"), F.hour("date_time").alias("hour")], "readings"
@@ -380,24 +425,29 @@ def group_by_expression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def string_agg_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct violation descriptions per agency code, sorted and joined."""
     return grouping.string_agg_distinct(_violations(spark, folder), ["issuing_agency_code"], "violation_desc", "descriptions")
 
 
 def ci_group_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Agency name spelling groups (case and accents ignored) with their spellings and tickets."""
     return grouping.spelling_groups(_violations(spark, folder), "issuing_agency_name", "tickets")
 
 
 def sort_ascending(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets ordered by issue date, time and id, NULLs first."""
     v = _violations(spark, folder).select("ticket_id", "issue_date", "issue_time")
     return v.orderBy("issue_date", "issue_time", "ticket_id")
 
 
 def sort_by_measure_desc(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per location, busiest first."""
     counts = grouping.count_by_keys(_violations(spark, folder), ["location"])
     return counts.orderBy(F.desc("total_tickets"), "location")
 
 
 def computed_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket id with issue year, month, hour of day and the unpaid amount."""
     v = _violations(spark, folder)
     return v.select(
         "ticket_id",
@@ -409,19 +459,23 @@ def computed_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_since(spark: SparkSession, folder: str, since: str = reports.RECENT_CUTOFF) -> DataFrame:
+    """Tickets issued on or after `since`."""
     v = _violations(spark, folder)
     return v.where(F.col("issue_date") >= F.lit(_dt.date.fromisoformat(since))).select("ticket_id", "issue_date")
 
 
 def filter_positive(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings with rain above zero."""
     return _readings(spark, folder).where(F.col("rain") > 0).select("record_id", "date_time", "rain")
 
 
 def filter_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets that involved an accident."""
     return _violations(spark, folder).where(F.col("accident")).select("ticket_id", "issue_date")
 
 
 def filter_contains_all(spark: SparkSession, folder: str, terms: tuple[str, ...] = reports.SPEEDING_TERMS) -> DataFrame:
+    """Tickets whose description contains every term (case and accents ignored)."""
     v = _violations(spark, folder)
     return v.where(contains_all("violation_desc", terms)).select("ticket_id", "violation_desc")
 
@@ -429,39 +483,48 @@ def filter_contains_all(spark: SparkSession, folder: str, terms: tuple[str, ...]
 def filter_contains_none(
     spark: SparkSession, folder: str, terms: tuple[str, ...] = reports.MINOR_SPEEDING_TERMS
 ) -> DataFrame:
+    """Tickets whose description contains none of the terms."""
     v = _violations(spark, folder)
     return v.where(contains_none("violation_desc", terms)).select("ticket_id", "violation_desc")
 
 
 def join_on_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (ticket, reading on its issue date) pair."""
     return _join_on_date(_violations(spark, folder), _readings(spark, folder))
 
 
 def date_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue year of each ticket."""
     return _violations(spark, folder).select("ticket_id", F.year("issue_date").alias("year"))
 
 
 def date_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Month of each reading."""
     return _readings(spark, folder).select("record_id", F.month("date_time").alias("month"))
 
 
 def day_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday name of each ticket's issue date."""
     return _violations(spark, folder).select("ticket_id", _day_name("issue_date").alias("day_of_week"))
 
 
 def day_of_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday number (Sunday 1) of each ticket's issue date."""
     return _violations(spark, folder).select("ticket_id", day_number("issue_date").alias("day_num"))
 
 
 def hour_of_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour of day of each ticket's issue time."""
     return _violations(spark, folder).select("ticket_id", hour_of_seconds("issue_time").alias("hour_of_day"))
 
 
 def truncate_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar date of each reading."""
     return _readings(spark, folder).select("record_id", F.to_date("date_time").alias("reading_date"))
 
 
 def round_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain to 2 places and temperature to a whole number, halves away from zero."""
     r = _readings(spark, folder)
     return r.select(
         "record_id",
@@ -471,5 +534,6 @@ def round_measure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """Rainy or Non-Rainy label of each reading."""
     return _readings(spark, folder).select("record_id", _rain_label("rain").alias("weather_condition"))
 
