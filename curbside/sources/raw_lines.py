@@ -45,3 +45,19 @@ def bind_to_headers(
     ]
     rest = [c for c in lines.columns if c not in set(raw_columns)]
     return joined.select(*rest, *bound)
+
+
+STORED_TABLES = ("violations", "weather_readings", "ticket_rows", "weather_rows", "source_files")
+
+
+def register_tables(spark: SparkSession, folder: str, names: Iterable[str] = STORED_TABLES) -> list[str]:
+    """Register the folder's tables as temporary views under their own names; return the names."""
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return list(names)
+
+
+def query_tables(spark: SparkSession, folder: str, sql: str, names: Iterable[str] = STORED_TABLES) -> DataFrame:
+    """Run Spark SQL over the folder's tables, each visible under its own name."""
+    register_tables(spark, folder, names)
+    return spark.sql(sql)

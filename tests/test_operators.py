@@ -102,3 +102,18 @@ def test_small_side_over_the_limit_is_not_broadcast(spark):
     small = spark.range(10).withColumnRenamed("id", "k")
     assert join_small(big, small, "k", max_rows=5).count() == 10
     assert join_small(big, small, "k", max_rows=50).count() == 10
+
+
+def test_sql_over_the_stored_tables(spark, data_root):
+    from curbside.sources.raw_lines import query_tables
+
+    folder = str(data_root / "sf0.001")
+    got = query_tables(spark, folder, "SELECT count(*) AS n FROM violations WHERE accident").first().n
+    assert got == spark.read.parquet(f"{folder}/violations.parquet").where("accident").count()
+
+
+def test_command_line_lists_every_job():
+    from curbside.__main__ import job_names
+
+    names = job_names()
+    assert "monthly_tickets_by_agency" in names and "ticket_load" in names and "new_database" not in names
