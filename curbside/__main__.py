@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m curbside <job> <tables folder> [--output <path>]
+    python -m curbside <job> <tables folder> [--output <path>]
+    spark-submit --py-files curbside.zip --conf spark.checkpoint.dir=<shared folder> curbside/__main__.py <job> <tables folder>
 
 Without --output the first rows are shown; with it the result is written as Parquet. `--list`
 prints the job names.
