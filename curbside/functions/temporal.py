@@ -23,9 +23,14 @@ MONTH_FIRST = (
     r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d{1,9})?)?)?\s*$"
 )
 
-# Removes the empty time fields left when a value has no time or no seconds.
+# Rewrites accepted year-first text field by field into ISO order, without any offset; used where
+# the direct cast refuses an accepted form (an offset right after hh:mm).
+_ISO_FIELDS = "$1-$3-$4T$5:$6:$7"
 _EMPTY_TIME_TAIL = r"(T::|:)$"
 
+# Moves the month-first date to year-first order and keeps the time part as written.
+_MONTH_FIRST_PARTS = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})(.*)$"
+
 # Whole number with an optional sign and surrounding spaces, as accepted for HHMM parts.
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 
@@ -40,17 +45,20 @@ def _c(col: Column | str) -> Column:
 def wall_clock_timestamp(col: Column | str) -> Column:
     """Parse year-first or month-first text into a timestamp_ntz; anything else gives NULL.
 
-    Impossible dates ('2024-02-30') and times ('25:00') give NULL rather than rolling over.
+    Impossible dates ('2024-02-30') and times ('25:00') give NULL rather than rolling over. The
+    accepted forms are checked with one regular expression each; the value itself comes from
+    Spark's cast to timestamp_ntz, which keeps the written wall clock and ignores an offset, after
+    '/' date separators become '-' (year-first) or the date is reordered (month-first). The few
+    accepted values the cast refuses (an offset right after hh:mm) are rewritten field by field.
     """
     c = _c(col)
-    year_first = F.regexp_replace(
-        F.regexp_replace(c, YEAR_FIRST, "$1-$3-$4T$5:$6:$7"), _EMPTY_TIME_TAIL, ""
-    )
-    month_first = F.regexp_replace(
-        F.regexp_replace(c, MONTH_FIRST, "$3-$1-$2T$4:$5:$6"), _EMPTY_TIME_TAIL, ""
+    rewritten = F.regexp_replace(F.regexp_replace(c, YEAR_FIRST, _ISO_FIELDS), _EMPTY_TIME_TAIL, "")
+    year_first = F.coalesce(
+        F.translate(c, "/", "-").try_cast("timestamp_ntz"), rewritten.try_cast("timestamp_ntz")
     )
+    month_first = F.regexp_replace(c, _MONTH_FIRST_PARTS, "$3-$1-$2$4")
     return (
-        F.when(c.rlike(YEAR_FIRST), year_first.try_cast("timestamp_ntz"))
+        F.when(c.rlike(YEAR_FIRST), year_first)
         .when(c.rlike(MONTH_FIRST), month_first.try_cast("timestamp_ntz"))
     )
 
