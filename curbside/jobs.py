@@ -34,7 +34,7 @@ from curbside.operators.cleaning import distinct_rows as _distinct
 from curbside.operators.cleaning import drop_invalid_keys as _drop_invalid_keys
 from curbside.operators.cleaning import drop_null_rows as _drop_null_rows
 from curbside.operators.cleaning import fill_defaults as _fill_defaults
-from curbside.operators.cleaning import nullify_text_columns, parse_weather_measures
+from curbside.operators.cleaning import clean_ticket_lines, nullify_text_columns, parse_weather_measures
 from curbside.operators.joins import join_on_date as _join_on_date
 from curbside.operators.shaping import rename_columns as _rename, select_existing as _select_existing
 from curbside.plans import insights, reports
@@ -195,6 +195,13 @@ def daily_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
     return insights.daily_weather_summary(_readings(spark, folder))
 
 
+def late_ticket_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loaded ticket file: its main issue month and the tickets issued before it."""
+    lines = fitting_lines(ticket_lines_read(_ticket_lines(spark, folder), _listing(spark, folder)))
+    cleaned = clean_ticket_lines(lines, keep=("source_file", "line_no"))
+    return insights.late_ticket_arrivals(cleaned)
+
+
 def site_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets and accidents per location and hour of day."""
     return insights.site_hour_profile(_violations(spark, folder))

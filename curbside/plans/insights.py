@@ -222,3 +222,32 @@ def site_hour_profile(tickets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"),
         F.count_if(F.col("accident")).alias("accidents"),
     )
+
+
+def late_ticket_arrivals(cleaned_lines: DataFrame) -> DataFrame:
+    """Per source file: its main issue month and how many of its tickets were issued earlier.
+
+    `cleaned_lines` are cleaned ticket lines carrying `source_file` (one row per kept line). A
+    file's main month is its most common issue month (the later one on a tie); tickets from
+    earlier months arrived late. Lines are first counted per (file, month), so the ranking runs
+    over that small table, never over the lines themselves. Lines without an issue date count in
+    `tickets` but are neither late nor on time.
+    """
+    month = F.trunc("issue_date", "month")
+    per_month = cleaned_lines.groupBy("source_file", month.alias("issue_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("issue_date").alias("first_issue")
+    )
+    rank = Window.partitionBy("source_file").orderBy(
+        F.col("issue_month").isNull(), F.desc("n"), F.desc("issue_month")
+    )
+    main = (
+        per_month.withColumn("_rank", F.row_number().over(rank))
+        .where(F.col("_rank") == 1)
+        .select("source_file", F.col("issue_month").alias("main_month"))
+    )
+    joined = per_month.join(main, "source_file")
+    return joined.groupBy("source_file", "main_month").agg(
+        F.sum("n").cast("bigint").alias("tickets"),
+        F.sum(F.when(F.col("issue_month") < F.col("main_month"), F.col("n")).otherwise(0)).cast("bigint").alias("late_tickets"),
+        F.min("first_issue").alias("earliest_issue_date"),
+    )
