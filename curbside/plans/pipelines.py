@@ -13,7 +13,7 @@ line tables and over CSV folders read with curbside.sources.csv_folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import to_whole_number
@@ -125,37 +125,38 @@ def ticket_quarantine(
 
     Reasons, in order: skipped_file (its file is not read), too_many_fields, bad_id (no numeric
     id), duplicate (an earlier line, by source_file then line_no, gives the same cleaned row).
-    The earliest line of each cleaned row is found with a grouped minimum (partially aggregated,
-    so a row copied many times does not gather in one task) and the other lines are anti-joined
-    against it on the unique (source_file, line_no). With a session given, the cleaned lines are
-    staged once under the shared folder, so the grouping and the anti join do not both redo the
-    cleaning.
+    Each line gets one long order key (its file's rank among the chosen files, from the small
+    file listing, then its line number), so the earliest line of each cleaned row is a grouped
+    minimum of that key: a hash aggregation, partial on the map side, so a row copied many times
+    does not gather in one task. The other lines are anti-joined against those minima on the
+    unique key. With a session given, the cleaned lines are staged once under the shared folder,
+    so the grouping and the anti join do not both redo the cleaning.
     """
-    files = chosen_files(listing, folder).select(
-        F.col("file_name").alias("source_file"), F.lit(True).alias("_chosen")
+    ranked = chosen_files(listing, folder).select(
+        F.col("file_name").alias("source_file"),
+        F.dense_rank().over(Window.orderBy("file_name")).cast("long").alias("_file_rank"),
     )
-    tagged = join_small(spread_if_narrow(lines), files, "source_file", "left")
+    tagged = join_small(spread_if_narrow(lines), ranked, "source_file", "left")
     extra = F.col("extra_fields").isNotNull() if "extra_fields" in lines.columns else F.lit(False)
     reason = (
-        F.when(F.col("_chosen").isNull(), F.lit("skipped_file"))
+        F.when(F.col("_file_rank").isNull(), F.lit("skipped_file"))
         .when(extra, F.lit("too_many_fields"))
         .when(to_whole_number(nullify_tokens("objectid")).isNull(), F.lit("bad_id"))
     )
-    tagged = tagged.withColumn("reason", reason)
+    order_key = F.col("_file_rank") * F.lit(1 << 32) + F.col("line_no").cast("long")
+    tagged = tagged.withColumns({"reason": reason, "_order": order_key})
     early = tagged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
     candidates = bind_to_headers(
-        tagged.where(F.col("reason").isNull()).drop("_chosen", "reason"), listing, folder, TICKET_RAW_COLUMNS
+        tagged.where(F.col("reason").isNull()).drop("_file_rank", "reason"), listing, folder, TICKET_RAW_COLUMNS
     )
-    cleaned = clean_ticket_lines(candidates, keep=("source_file", "line_no"))
+    cleaned = clean_ticket_lines(candidates, keep=("source_file", "line_no", "_order"))
     if spark is not None:
         cleaned = stage(cleaned, spark, "quarantine")
-    firsts = cleaned.groupBy(*ticket_names()).agg(
-        F.min(F.struct("source_file", "line_no")).alias("_first")
-    ).select("_first.source_file", "_first.line_no")
+    firsts = cleaned.groupBy(*ticket_names()).agg(F.min("_order").alias("_order")).select("_order")
     dups = (
-        cleaned.select("source_file", "line_no")
-        .join(firsts, ["source_file", "line_no"], "left_anti")
-        .withColumn("reason", F.lit("duplicate"))
+        cleaned.select("source_file", "line_no", "_order")
+        .join(firsts, "_order", "left_anti")
+        .select("source_file", "line_no", F.lit("duplicate").alias("reason"))
     )
     return early.unionByName(dups)
 
