@@ -15,6 +15,8 @@ LAZY_JOBS = [
     "fines_by_agency_and_violation", "hot_site_report", "ticket_rows_cleaned", "csv_scan_strings",
     "csv_scan_inferred", "distinct_rows", "primary_key_check", "join_on_date", "string_agg_distinct",
     "ci_group_key", "sort_ascending", "filter_since", "coerce_timestamps", "clean_hhmm_times",
+    "disposition_lag", "daily_weather_summary", "agency_speeding_revenue", "site_hour_profile",
+    "late_ticket_arrivals", "weather_gap_hours", "fill_defaults", "union_by_name", "optional_column",
 ]
 
 
