@@ -117,3 +117,15 @@ def test_command_line_lists_every_job():
 
     names = job_names()
     assert "monthly_tickets_by_agency" in names and "ticket_load" in names and "new_database" not in names
+
+
+def test_command_line_writes_a_job_result(spark, data_root, scratch):
+    from curbside.__main__ import main
+
+    out = scratch / "hours"
+    main(["tickets_by_hour", str(data_root / "sf0.001"), "--output", str(out)])
+    saved = sorted(tuple(r) for r in spark.read.parquet(str(out)).collect())
+    import curbside.jobs as jobs
+
+    direct = sorted(tuple(r) for r in jobs.tickets_by_hour(spark, str(data_root / "sf0.001")).collect())
+    assert saved == direct
