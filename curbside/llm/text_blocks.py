@@ -76,10 +76,16 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + ((data - 65 < 26).view(np.uint8) << 5)
 
 
-def split_words(block: TextBlock, lower: bool = False) -> Words:
-    """Words are the longest runs without a space or a control character from tab to carriage return."""
+# Whether each byte belongs to a word: anything but a space or a control character from tab to
+# carriage return; or, for words without punctuation, ASCII letters, digits and all other scripts.
+VISIBLE = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
+ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+
+
+def split_words(block: TextBlock, lower: bool = False, word_bytes: np.ndarray = VISIBLE) -> Words:
+    """Words are the longest runs of `word_bytes`; with `lower`, A-Z count as a-z."""
     data = lower_ascii(block.data) if lower else block.data
-    in_word = ~((data == 32) | (data - 9 < 5))
+    in_word = word_bytes[data]
     edge = np.empty(len(data) + 1, bool)
     edge[0], edge[-1] = True, True
     np.not_equal(in_word[1:], in_word[:-1], out=edge[1:-1])
