@@ -19,7 +19,7 @@ BITS_PER_ROW = 16
 MAX_FILTER_BITS = 1 << 29
 
 
-def repeat_filter(prints: DataFrame, bits: int) -> DataFrame:
+def repeat_filter(prints: DataFrame) -> DataFrame:
     """Bitmaps of the filter bits that at least two rows of `prints` (column slot) fall on."""
     repeated = prints.groupBy("slot").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     return repeated.groupBy(F.expr(f"slot div {BITMAP_BITS}").alias("bitmap_no")).agg(
@@ -27,6 +27,27 @@ def repeat_filter(prints: DataFrame, bits: int) -> DataFrame:
     )
 
 
+def filter_bits(rows: int) -> int:
+    """Size of a filter for so many rows, in whole bitmaps."""
+    wanted = min(MAX_FILTER_BITS, BITS_PER_ROW * rows)
+    return max(1, -(-wanted // BITMAP_BITS)) * BITMAP_BITS
+
+
+def may_repeat(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """`rows` (with a column slot) and a column may_repeat: whether another row can have the same slot.
+
+    `bitmaps` comes from repeat_filter, whose size filter_bits bounds, and so can be broadcast.
+    """
+    byte = F.conv(F.hex(F.expr(f"substring(bitmap, cast(slot % {BITMAP_BITS} div 8 as int) + 1, 1)")), 16, 10)
+    is_set = byte.cast("int").bitwiseAND(F.expr("shiftleft(1, cast(slot % 8 as int))")) != 0
+    return (
+        rows.withColumn("bitmap_no", F.expr(f"slot div {BITMAP_BITS}"))
+        .join(F.broadcast(bitmaps), "bitmap_no", "left")
+        .withColumn("may_repeat", F.coalesce(is_set, F.lit(False)))
+        .drop("bitmap", "bitmap_no", "slot")
+    )
+
+
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -43,17 +64,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.monotonically_increasing_id().alias("row_no"),
     ).checkpoint()
 
-    wanted = max(BITMAP_BITS, min(MAX_FILTER_BITS, BITS_PER_ROW * prints.count()))
-    bits = -(-wanted // BITMAP_BITS) * BITMAP_BITS
-    slotted = prints.withColumn("slot", F.pmod(F.xxhash64("digest"), F.lit(bits)))
-    bit = F.expr(f"slot % {BITMAP_BITS}")
-    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = byte.bitwiseAND(F.expr(f"shiftleft(1, cast(slot % 8 as int))")) != 0
-    tested = (
-        slotted.withColumn("bitmap_no", F.expr(f"slot div {BITMAP_BITS}"))
-        .join(F.broadcast(repeat_filter(slotted.select("slot"), bits)), "bitmap_no", "left")
-        .select("doc_id", "length", "digest", "row_no", F.coalesce(is_set, F.lit(False)).alias("may_repeat"))
-    )
+    slotted = prints.withColumn("slot", F.pmod(F.xxhash64("digest"), F.lit(filter_bits(prints.count()))))
+    tested = may_repeat(slotted, repeat_filter(slotted.select("slot")))
 
     sha = F.lower(F.hex("digest")).alias("text_sha256")
     single = tested.where(~F.col("may_repeat")).select(
