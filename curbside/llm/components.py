@@ -1,0 +1,35 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """node and component (its smallest node) for every node on `edges` (columns a and b, not NULL).
+
+    Every round ties the larger neighbours of each node to its smallest neighbour, then the smaller
+    ones, until each component is a star around its smallest node. The number of edges never grows, and
+    rounds grow with the logarithm of the longest path. Edges live in the shared checkpoint folder.
+    """
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = larger.where("a <> b").distinct()
+        smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(smallest, "a").select("b", "a", "least")
+        links = (
+            smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
+            .unionByName(smaller.select("a", F.col("least").alias("b")))
+            .where("a <> b").distinct().checkpoint()
+        )
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        if now == before:
+            break
+        before = now
+    roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -10,6 +10,8 @@ import pyarrow as pa
 
 # Bytes of text worked on at once; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
+# Texts in a block at most, so that a text's number fits 12 bits.
+BLOCK_ROWS = 4096
 
 
 @dataclass
@@ -45,6 +47,7 @@ def map_text_blocks(
         while start < len(texts):
             done = sizes[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(sizes, done + BLOCK_BYTES, "right")))
+            stop = min(stop, start + BLOCK_ROWS)
             rows = batch.slice(start, stop - start)
             yield pa.RecordBatch.from_pydict(
                 {k: pa.array(v) if isinstance(v, np.ndarray) else v for k, v in make(rows, text_block(texts.slice(start, stop - start))).items()}
