@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -319,10 +319,15 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def encode_documents(
-    docs: DataFrame, bpe: ByteBPE, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False
+    docs: DataFrame,
+    bpe: ByteBPE,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    decoded: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per document: doc_id, n_tokens, ids and token_ends (both little-endian unsigned 32-bit),
-    and with `decoded` the bytes that the ids stand for.
+    """One row per document: doc_id, the `carried` columns of `docs`, n_tokens, ids and token_ends (both
+    little-endian unsigned 32-bit), and with `decoded` the bytes that the ids stand for.
 
     token_ends are the byte offsets in the text at which its tokens end. NULL and empty texts have no
     tokens. Rows are independent of each other, so repeated rows give repeated results; other columns
@@ -337,7 +342,7 @@ def encode_documents(
             got = coder.encode(block)
             counts = np.diff(got.first)
             columns = {
-                "doc_id": rows.column(0),
+                **{name: rows.column(i) for i, name in enumerate(["doc_id", *carried])},
                 "n_tokens": counts,
                 "ids": packed(got.ids.astype("<u4"), got.first),
                 "token_ends": packed((got.ends - np.repeat(block.offsets[:-1], counts)).astype("<u4"), got.first),
@@ -349,7 +354,7 @@ def encode_documents(
 
         return map_text_blocks(batches, make)
 
-    chosen = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
-    kind = chosen.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens bigint, ids binary, token_ends binary" + ", decoded binary" * decoded
+    chosen = docs.select(docs[id_column].alias("doc_id"), *[docs[c] for c in carried], docs[text_column].alias("text"))
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in chosen.schema.fields[:-1])
+    schema = f"{kept}, n_tokens bigint, ids binary, token_ends binary" + ", decoded binary" * decoded
     return chosen.mapInArrow(encode, schema)

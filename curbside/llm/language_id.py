@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.byte_bpe import LETTER, code_point_classes
@@ -205,48 +205,59 @@ def fit_language_models(
     return LanguageModels(names, of, kept.column("ngram").to_numpy().astype(np.int64).view(np.uint64), kept.column("times").to_numpy())
 
 
-def identify_languages(
-    docs: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """One row per document: doc_id, language, score (0 to 1), nats_per_char and accepted.
+def language_column(text: Column, models: LanguageModels, spark: SparkSession) -> Column:
+    """A struct for each text: language, score, nats_per_char and accepted."""
+    shared = spark.sparkContext.broadcast(models)
 
-    The score compares the languages by their likelihood, tempered for neighbouring characters not being
-    independent. A NULL text and one without a letter is `und` with score 0 and not accepted. Repeated
-    rows give repeated results, an empty input none; other columns are ignored.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<language: string, score: double, nats_per_char: double, accepted: boolean>")
+    def identify(texts: pa.Array) -> pa.Array:
         models = shared.value
+        names = pa.array([*models.languages, UNKNOWN])
 
         def make(rows: pa.RecordBatch, block: TextBlock) -> dict:
             grams, first = character_ngrams(block)
             letters = np.append(0, np.cumsum(grams & np.uint64((1 << CHAR_BITS) - 1) != 32))[first]
-            known = np.diff(letters) > 0
+            known, some = np.diff(letters) > 0, np.diff(first) > 0
             length = np.maximum(np.diff(first), 1)
             entropy = np.zeros((len(block), len(models.languages)))
-            some = np.diff(first) > 0
             if some.any():
                 entropy[some] = -np.add.reduceat(models.log_probabilities(grams), first[:-1][some], dtype=np.float64)
             entropy /= length[:, None]
             best = entropy.argmin(1)
             lowest = entropy[np.arange(len(block)), best]
             odds = np.exp((lowest[:, None] - entropy) * np.sqrt(length)[:, None])
-            names = pa.array([*models.languages, UNKNOWN])
             return {
-                "doc_id": rows.column(0),
                 "language": names.take(pa.array(np.where(known, best, len(models.languages)))),
                 "score": np.where(known, 1 / odds.sum(1), 0.0),
                 "nats_per_char": lowest,
                 "accepted": known & (lowest <= models.limit[best]),
             }
 
-        return map_text_blocks(batches, make)
+        found = map_text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])], make)
+        return pa.concat_arrays([batch.to_struct_array() for batch in found])
+
+    return identify(text)
 
-    chosen = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
-    kind = chosen.schema["doc_id"].dataType.simpleString()
+
+def identify_languages(
+    docs: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per document: doc_id, language, score (0 to 1), nats_per_char and accepted.
+
+    The score compares the languages by their likelihood, tempered for neighbouring characters not being
+    independent. A NULL text and one without a letter is `und` with score 0 and not accepted; so is
+    every text where no language was learned. Repeated rows give repeated results, an empty input none;
+    other columns are ignored.
+    """
+    found = language_column(docs[text_column], models, docs.sparkSession)
     if not models.languages:
-        return chosen.selectExpr(
-            "doc_id", f"'{UNKNOWN}' AS language", "0D AS score", "0D AS nats_per_char", "false AS accepted"
-        )
-    return chosen.mapInArrow(identify, f"doc_id {kind}, language string, score double, nats_per_char double, accepted boolean")
+        found = F.expr(f"struct('{UNKNOWN}' AS language, 0D AS score, 0D AS nats_per_char, false AS accepted)")
+    return docs.select(docs[id_column].alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
+
+
+def in_known_languages(docs: DataFrame, models: LanguageModels, text_column: str = "text") -> DataFrame:
+    """The rows of `docs` whose text is accepted as one of the models' languages, unchanged."""
+    if not models.languages:
+        return docs.limit(0)
+    found = language_column(docs[text_column], models, docs.sparkSession)
+    return docs.where(found["accepted"])

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.components import connected_components
-from curbside.llm.exact_dedup import filter_bits, may_repeat
-from curbside.llm.exact_dedup import repeat_filter
-from curbside.llm.text_blocks import BLOCK_ROWS, TextBlock, map_text_blocks, slices_of, split_words, text_block
+from curbside.llm.exact_dedup import filter_bits, may_repeat, repeat_filter
+from curbside.llm.text_blocks import BLOCK_ROWS, TextBlock, map_text_blocks, split_words, text_block
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -157,13 +156,13 @@ def similar_links(table: pa.Table) -> pa.Table:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+    """One row per document: doc_id, row_key, n_shingles, component_id and kept.
 
     Words are runs without white space, A-Z count as a-z. Documents are linked when their sets of
     five-word shingles share at least 75 % of their union; a shorter text is one shingle. component_id is
     the smallest id that links reach. NULL texts and texts without words have no shingles and no links.
-    Of rows with equal id and text one has kept true; where ids are NULL, NULL counts as the smallest.
-    An empty input gives no rows; other columns are ignored.
+    row_key is the hash of id and text: rows equal in both count as one document and are kept or dropped
+    together. A NULL id counts as the smallest. An empty input gives no rows; other columns are ignored.
     """
     texts = docs.select(
         docs[id_column].alias("doc_id"), F.xxhash64(docs[id_column], docs[text_column]).alias("row_key"),
@@ -206,6 +205,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     smallest = placed.groupBy("group_key").agg(F.min(F.struct("doc_id", "row_key")).alias("least"))
     return placed.join(smallest, "group_key").select(
-        "doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"),
+        "doc_id", "row_key", "n_shingles", F.col("least.doc_id").alias("component_id"),
         (F.col("row_key") == F.col("least.row_key")).alias("kept"),
     )

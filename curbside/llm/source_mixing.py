@@ -80,6 +80,44 @@ def budget_edges(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return edges.select("source_key", "edge", (F.col("budget") * 2 > F.col("words")).alias("edge_fits"))
 
 
+def sized_documents(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """`docs` with the columns that mixing works on: source_key (never NULL), size and draw (the hash)."""
+    text = F.coalesce(docs[text_column], F.lit(""))
+    source = docs[source_column].cast("string")
+    return docs.withColumns(
+        {
+            "source_key": F.coalesce(F.concat(F.lit("="), source), F.lit("")),
+            "size": F.regexp_count(text, F.lit(WORD)).cast("long"),
+            "draw": F.xxhash64(docs[id_column], text),
+        }
+    )
+
+
+def mixing_plan(sized: DataFrame, source_column: str, weights: Sequence[int], max_repeats: int) -> DataFrame:
+    """One row per source: its size and target, how often every document is taken, and up to which hash
+    documents are taken once more."""
+    totals = sized.groupBy("source_key").agg(
+        F.first(F.col(source_column).cast("string")).alias("source"), F.sum("size").alias("source_size")
+    )
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = (
+        source_targets(totals, weights, max_repeats)
+        .withColumn("whole", whole.cast("long"))
+        .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
+        .checkpoint()
+    )
+    return targets.join(budget_edges(sized, targets), "source_key").drop("source", "budget").checkpoint()
+
+
+def with_repeats(sized: DataFrame, plan: DataFrame, max_repeats: int) -> DataFrame:
+    """`sized` with the columns of `plan` and repeats, the times a document is taken."""
+    leading = F.expr(f"shiftrightunsigned(draw, {64 - LEVEL_BITS * LEVELS})")
+    under = (leading < F.col("edge")) | ((leading == F.col("edge")) & F.col("edge_fits"))
+    return join_small(sized, plan, "source_key", max_rows=MAX_BROADCAST_SOURCES).withColumn(
+        "repeats", F.least(F.col("whole") + under.cast("long"), F.lit(max_repeats)).cast("int")
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[int] = (1, 2, 3),
@@ -90,33 +128,38 @@ def mix_sources(
 ) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, repeats, taken (= size * repeats).
 
-    Size is the number of words; a NULL or blank text has none and a mix takes nothing from it. NULL
-    is a source of its own. The choice depends on ids and texts only, so reruns agree, and rows that
-    share both are chosen together. An empty input gives no rows; other columns are ignored.
+    Size is the number of words; a NULL or blank text has none and adds none to a mix. NULL is a source
+    of its own. The choice depends on ids and texts only, so reruns agree, and rows that share both are
+    chosen together. An empty input gives no rows; other columns are ignored.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    source = F.col(source_column).cast("string")
-    sized = docs.select(
-        F.col(id_column).alias("doc_id"),
-        source.alias("source"),
-        F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("source_key"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(F.col(id_column), text).alias("draw"),
-    ).checkpoint()
-    totals = sized.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = (
-        source_targets(totals, weights, max_repeats)
-        .withColumn("whole", whole.cast("long"))
-        .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
-        .checkpoint()
+    chosen = docs.select(
+        docs[id_column].alias("doc_id"), docs[text_column].alias("text"), docs[source_column].alias("source")
     )
-    plan = targets.join(budget_edges(sized, targets), "source_key").drop("source", "budget").checkpoint()
-    leading = F.expr(f"shiftrightunsigned(draw, {64 - LEVEL_BITS * LEVELS})")
-    under = (leading < F.col("edge")) | ((leading == F.col("edge")) & F.col("edge_fits"))
-    repeats = F.least(F.col("whole") + under.cast("long"), F.lit(max_repeats))
-    return (
-        join_small(sized, plan, "source_key", max_rows=MAX_BROADCAST_SOURCES)
-        .withColumn("repeats", repeats)
-        .select("doc_id", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken"))
+    sized = sized_documents(chosen, "doc_id", "text", "source").drop("text").checkpoint()
+    plan = mixing_plan(sized, "source", weights, max_repeats)
+    return with_repeats(sized, plan, max_repeats).select(
+        "doc_id", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken")
     )
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[int] = (1, 2, 3),
+    max_repeats: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+) -> DataFrame:
+    """The mix itself: the rows of `docs`, unchanged, each as often as mix_sources takes it.
+
+    Only the sizes are staged; the plan of a row per source goes to the documents where they are.
+    """
+    chosen = docs.select(*[docs[c].alias(f"_{i}") for i, c in enumerate(docs.columns)])
+    name = {c: f"_{i}" for i, c in enumerate(docs.columns)}
+    sized = sized_documents(chosen, name[id_column], name[text_column], name[source_column])
+    narrow = sized.select(name[source_column], "source_key", "size", "draw").checkpoint()
+    plan = mixing_plan(narrow, name[source_column], weights, max_repeats)
+    taken = with_repeats(sized, plan, max_repeats).where("repeats > 0")
+    return taken.select(
+        *[F.col(n).alias(c) for c, n in name.items()], F.explode(F.array_repeat(F.lit(1), F.col("repeats"))).alias("_copy")
+    ).drop("_copy")
