@@ -77,6 +77,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.min(F.struct(-F.col("length"), "doc_id", "row_no")).alias("best"),
         F.count(F.lit(1)).alias("group_size"),
     )
+    # A computed key gives the join a shuffle of its own, of which Spark can split skewed partitions.
+    groups = groups.withColumn("digest", F.concat("digest", F.lit(b"")))
     grouped = candidates.join(groups, "digest").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row_no") == F.col("best.row_no")).alias("kept"), sha,

@@ -14,6 +14,7 @@ from curbside.llm.line_dedup import remove_repeated_lines
 from curbside.llm.near_dedup import near_duplicates
 from curbside.llm.quality import quality_rules
 from curbside.llm.source_mixing import mix_sources
+from curbside.llm.suffix_dedup import remove_repeated_passages
 from curbside.llm.token_counts import section_token_counts
 from curbside.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -75,6 +76,15 @@ def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return section_token_counts(documents(spark, folder), vocabulary(ENGLISH_VOCABULARY))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of what is left."""
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return remove_repeated_passages(documents(spark, folder)).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts each document belongs to, and whether it is the one that stays."""
     return exact_duplicates(documents(spark, folder))

@@ -106,6 +106,8 @@ def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     place = F.struct("doc_id", "row_key", "start")
     firsts = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
+    # A computed key gives the join a shuffle of its own, of which Spark can split skewed partitions.
+    firsts = firsts.withColumn("chunk", F.concat("chunk", F.lit(b"")))
     again = candidates.join(firsts, ["hash", "chunk"]).where(~place.eqNullSafe(F.col("first")))
     return again.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
 

@@ -203,7 +203,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = nodes.join(components, "node", "left").withColumn(
         "group_key", F.coalesce("component", "node", "row_key")
     )
+    # A computed key gives the join a shuffle of its own, of which Spark can split skewed partitions.
     smallest = placed.groupBy("group_key").agg(F.min(F.struct("doc_id", "row_key")).alias("least"))
+    smallest = smallest.withColumn("group_key", F.col("group_key").bitwiseXOR(F.lit(0).cast("long")))
     return placed.join(smallest, "group_key").select(
         "doc_id", "row_key", "n_shingles", F.col("least.doc_id").alias("component_id"),
         (F.col("row_key") == F.col("least.row_key")).alias("kept"),
