@@ -16,18 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.text_blocks import TextBlock, map_text_blocks
+from curbside.llm.text_blocks import TextBlock, map_text_blocks, slices_of
 
 LENGTH = 50
 ANCHOR = 24
-# The filter of shared anchors is sent to every executor: at most 128 MB. When it is fuller than
+# The filter of shared anchors is sent to every executor: at most 64 MB. When it is fuller than
 # planned, more stretches are compared than need be.
-MAX_FILTER_BITS = 1 << 30
-BITS_PER_BYTE = 1
+MAX_FILTER_BITS = 1 << 29
+BITS_PER_BYTE = 0.5
 SLICE_BITS = 1 << 22
-# Bytes of text for which one more task compares stretches.
-BYTES_PER_TASK = 4 << 20
-STRETCH = np.dtype([("doc_id", "<i8"), ("row_key", "<i8"), ("start", "<i8"), ("windows", "<i8")])
+# Bytes of text for which one more task compares stretches, and that are cut into stretches at once.
+BYTES_PER_TASK = 2 << 20
+CUT_BYTES = 2 << 20
+STRETCH = np.dtype([("doc_id", "<i8"), ("row_key", "<i8"), ("anchor", "<u8"), ("start", "<i4"), ("windows", "<i4")])
 
 
 def words_at(data: np.ndarray) -> np.ndarray:
@@ -121,13 +122,15 @@ def suffix_order(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
     return np.concatenate(out)
 
 
-def repeated_passages(data: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end (in their texts) and stretch of passages that a smaller doc_id has among `found`,
-    the stretches whose bytes `data` holds one after the other."""
-    sizes = found["windows"] + LENGTH - 1
+def partly_repeated(data: np.ndarray, ids: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passages of stretches that a stretch of a smaller id has too: stretch, start and end within it.
+
+    `data` holds the stretches one after the other; `windows` is the number of passages in each.
+    """
+    sizes = windows + LENGTH - 1
     begin = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(found)), sizes)
-    starts_passage = np.arange(len(data)) - begin[owner] < found["windows"][owner]
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    starts_passage = np.arange(len(data)) - begin[owner] < windows[owner]
     order = suffix_order(data)
     order = order[starts_passage[order]]
     words = words_at(data)
@@ -136,17 +139,51 @@ def repeated_passages(data: np.ndarray, found: np.ndarray) -> tuple[np.ndarray,
         ahead = words[order + skip]
         same &= ahead[1:] == ahead[:-1]
     heads = np.flatnonzero(np.append(True, ~same)[: len(order)])
-    ids = found["doc_id"][owner[order]]
-    least = np.repeat(np.minimum.reduceat(ids, heads), np.diff(np.append(heads, len(ids)))) if len(ids) else ids
-    marked = np.zeros(len(data) + 1, bool)
-    marked[order[ids > least]] = True
-    at = np.flatnonzero(marked[:-1])
+    own = ids[owner[order]]
+    least = np.repeat(np.minimum.reduceat(own, heads), np.diff(np.append(heads, len(own)))) if len(own) else own
+    at = np.sort(order[own > least])
     new = np.append(True, (np.diff(at) > 1) | (np.diff(owner[at]) > 0))[: len(at)]
-    first = at[new]
-    last = at[np.append(new[1:], True)[: len(at)]]
+    first, last = at[new], at[np.append(new[1:], True)[: len(at)]]
     stretch = owner[first]
-    start = found["start"][stretch] + first - begin[stretch]
-    return np.stack([start, start + last - first + LENGTH]), stretch
+    return stretch, first - begin[stretch], last - begin[stretch] + LENGTH
+
+
+def repeated_passages(data: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index in `found`, start and end (in its text) of passages that a smaller doc_id has among `found`,
+    the stretches whose bytes `data` holds one after the other.
+
+    Stretches equal to one of a smaller id are repeated as a whole. Only where an anchor has different
+    stretches, the first of each is compared with the others passage by passage.
+    """
+    sizes = found["windows"].astype(np.int64) + LENGTH - 1
+    bounds = np.append(0, np.cumsum(sizes))
+    content = slices_of(data, bounds).dictionary_encode().indices.to_numpy()
+    n = int(content.max(initial=-1)) + 1
+    least = np.full(n, np.iinfo(np.int64).max)
+    np.minimum.at(least, content, found["doc_id"])
+    whole = np.flatnonzero(found["doc_id"] > least[content])
+
+    _, sample = np.unique(content, return_index=True)
+    _, anchor, uses = np.unique(found["anchor"][sample], return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(uses[anchor] > 1)
+    size = sizes[sample[mixed]]
+    ends = np.append(0, np.cumsum(size))
+    text = data[np.repeat(bounds[sample[mixed]] - ends[:-1], size) + np.arange(ends[-1])]
+    stretch, start, end = partly_repeated(text, least[mixed], found["windows"][sample[mixed]].astype(np.int64))
+
+    # The first document of a stretch can have it in several places.
+    first = np.flatnonzero(found["doc_id"] == least[content])
+    first = first[np.argsort(content[first], kind="stable")]
+    begin = np.searchsorted(content[first], mixed[stretch])
+    times = np.searchsorted(content[first], mixed[stretch], "right") - begin
+    span = np.repeat(np.arange(len(stretch)), times)
+    place = first[begin[span] + np.arange(len(span)) - np.repeat(np.cumsum(times) - times, times)]
+    at = found["start"].astype(np.int64)
+    return (
+        np.append(whole, place),
+        np.append(at[whole], at[place] + start[span]),
+        np.append(at[whole] + sizes[whole], at[place] + end[span]),
+    )
 
 
 def shared_anchors(texts: DataFrame, bits: int) -> np.ndarray:
@@ -204,6 +241,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             task, text, first, count = task[order], text[hit][order], first[hit][order], count[hit][order]
             found = np.zeros(len(task), STRETCH)
             found["doc_id"], found["row_key"] = rows.column(0).to_numpy()[text], rows.column(1).to_numpy()[text]
+            found["anchor"] = anchor[hit][order]
             found["start"], found["windows"] = first - block.offsets[text], count
             sizes = count + LENGTH - 1
             ends = np.append(0, np.cumsum(sizes))
@@ -217,12 +255,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                 "data": pa.array([data[ends[a] : ends[b]] for a, b in zip(at, at[1:])], pa.binary()),
             }
 
-        return map_text_blocks(batches, make)
+        return map_text_blocks(batches, make, block_bytes=CUT_BYTES)
 
     def compare(table: pa.Table) -> pa.Table:
         found = np.frombuffer(b"".join(table.column("stretches").to_pylist()), STRETCH)
         data = np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8)
-        (start, end), stretch = repeated_passages(data, found)
+        stretch, start, end = repeated_passages(data, found)
         return pa.table({"row_key": found["row_key"][stretch], "start": start, "end": end})
 
     return (

@@ -38,15 +38,16 @@ def map_text_blocks(
     batches: Iterable[pa.RecordBatch],
     make: Callable[[pa.RecordBatch, TextBlock], dict[str, pa.Array | np.ndarray]],
     text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> Iterator[pa.RecordBatch]:
-    """Apply `make` to runs of rows with about BLOCK_BYTES of text; it returns the output columns."""
+    """Apply `make` to runs of rows with about `block_bytes` of text; it returns the output columns."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(text_column))
         sizes = np.cumsum(np.diff(text_block(texts).offsets)) if len(texts) else np.zeros(0, np.int64)
         start = 0
         while start < len(texts):
             done = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, done + BLOCK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(sizes, done + block_bytes, "right")))
             stop = min(stop, start + BLOCK_ROWS)
             rows = batch.slice(start, stop - start)
             yield pa.RecordBatch.from_pydict(
