@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,19 @@ BITS_PER_BYTE = 0.5
 SLICE_BITS = 1 << 22
 # Bytes of text for which one more task compares stretches, and that are cut into stretches at once.
 BYTES_PER_TASK = 2 << 20
-CUT_BYTES = 2 << 20
-STRETCH = np.dtype([("doc_id", "<i8"), ("row_key", "<i8"), ("anchor", "<u8"), ("start", "<i4"), ("windows", "<i4")])
+CUT_BYTES = 3 << 20
+STRETCH = np.dtype([("doc_id", "<i8"), ("row_key", "<i8"), ("anchor", "<u4"), ("start", "<i4"), ("windows", "<i4")])
+
+
+def pack_stretches(found: np.ndarray) -> bytes:
+    """Compressed column by column and byte by byte, where most values change little."""
+    columns = found.view(np.uint8).reshape(len(found), STRETCH.itemsize).T
+    return zstandard.ZstdCompressor().compress(columns.tobytes())
+
+
+def unpack_stretches(packed: bytes) -> np.ndarray:
+    columns = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(columns.reshape(STRETCH.itemsize, -1).T).view(STRETCH).ravel()
 
 
 def words_at(data: np.ndarray) -> np.ndarray:
@@ -241,25 +253,26 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             task, text, first, count = task[order], text[hit][order], first[hit][order], count[hit][order]
             found = np.zeros(len(task), STRETCH)
             found["doc_id"], found["row_key"] = rows.column(0).to_numpy()[text], rows.column(1).to_numpy()[text]
-            found["anchor"] = anchor[hit][order]
+            found["anchor"] = anchor[hit][order] >> np.uint64(32)
             found["start"], found["windows"] = first - block.offsets[text], count
             sizes = count + LENGTH - 1
             ends = np.append(0, np.cumsum(sizes))
             data = block.data[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
             used, at = np.unique(task, return_index=True)
             at = np.append(at, len(task))
-            raw = found.tobytes()
+            pack = zstandard.ZstdCompressor().compress
             return {
                 "task": used,
-                "stretches": pa.array([raw[STRETCH.itemsize * a : STRETCH.itemsize * b] for a, b in zip(at, at[1:])], pa.binary()),
-                "data": pa.array([data[ends[a] : ends[b]] for a, b in zip(at, at[1:])], pa.binary()),
+                "stretches": pa.array([pack_stretches(found[a:b]) for a, b in zip(at, at[1:])], pa.binary()),
+                "data": pa.array([pack(data[ends[a] : ends[b]]) for a, b in zip(at, at[1:])], pa.binary()),
             }
 
         return map_text_blocks(batches, make, block_bytes=CUT_BYTES)
 
     def compare(table: pa.Table) -> pa.Table:
-        found = np.frombuffer(b"".join(table.column("stretches").to_pylist()), STRETCH)
-        data = np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8)
+        found = np.concatenate([unpack_stretches(x) for x in table.column("stretches").to_pylist()])
+        unpack = zstandard.ZstdDecompressor().decompress
+        data = np.frombuffer(b"".join(map(unpack, table.column("data").to_pylist())), np.uint8)
         stretch, start, end = repeated_passages(data, found)
         return pa.table({"row_key": found["row_key"][stretch], "start": start, "end": end})
 
