@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from curbside.llm.text_blocks import TextBlock, map_text_blocks, slices_of
 
 LENGTH = 50
-ANCHOR = 24
+ANCHOR = 20
 # The filter of shared anchors is sent to every executor: at most 64 MB. When it is fuller than
 # planned, more stretches are compared than need be.
 MAX_FILTER_BITS = 1 << 29
-BITS_PER_BYTE = 0.5
+BITS_PER_BYTE = 0.6
 SLICE_BITS = 1 << 22
 # Bytes of text for which one more task compares stretches, and that are cut into stretches at once.
 BYTES_PER_TASK = 2 << 20
@@ -58,7 +58,7 @@ def stretches(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     words = words_at(block.data)
     last = len(words) - ANCHOR + 1
     least = np.zeros(last, np.uint64)
-    for i in range(0, ANCHOR, 8):
+    for i in (*range(0, ANCHOR - 8, 8), ANCHOR - 8):
         least = (least ^ words[i : i + last]) * np.uint64(0x9E3779B97F4A7C15)
         least ^= least >> np.uint64(32)
     reach, wanted = 1, LENGTH - ANCHOR + 1
