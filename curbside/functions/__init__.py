@@ -6,7 +6,6 @@ from curbside.functions.numbers import (
     is_decimal_number,
     round_half_up,
     to_double,
-    to_exact_sum_input,
     to_whole_number,
 )
 from curbside.functions.temporal import (
@@ -41,7 +40,6 @@ __all__ = [
     "rain_label",
     "round_half_up",
     "to_double",
-    "to_exact_sum_input",
     "to_whole_number",
     "wall_clock_timestamp",
     "yes_flag",

@@ -35,19 +35,25 @@ def to_whole_number(col: Column | str) -> Column:
     do not fit a bigint give NULL.
     """
     c = _c(col)
-    exact = c.try_cast("decimal(38,6)")
+    exact = c.try_cast("decimal(38,18)")
     return F.when(c.rlike(DECIMAL_NUMBER), F.round(exact, 0).try_cast("bigint"))
 
 
-def to_exact_sum_input(col: Column | str, scale: int = 6) -> Column:
-    """Cast a double measure to a decimal so that sums do not depend on addition order."""
-    return _c(col).cast(f"decimal(38,{scale})")
-
-
 def round_half_up(col: Column | str, places: int) -> Column:
     """Round to a number of decimal places, halves away from zero, judged on the decimal shown.
 
-    A stored 0.125 rounds to 0.13: the double is read as its shortest decimal text first.
+    A stored 0.125 rounds to 0.13: Spark reads the double as its shortest decimal text first.
+    """
+    return F.round(_c(col), places).cast("double")
+
+
+def rounded_sum(col: Column | str, places: int) -> Column:
+    """Sum of a double measure, rounded once like round_half_up; NULL when all values are NULL.
+
+    Values are added as decimals, so that 0.1 + 0.2 is 0.3 before rounding. Where one does not fit a
+    decimal of 18 places, the doubles are added instead.
     """
     c = _c(col)
-    return F.round(c.cast("decimal(38,9)"), places).cast("double")
+    exact = c.try_cast("decimal(38,18)")
+    total = F.when(F.count(exact) == F.count(c), F.round(F.try_sum(exact), places).cast("double"))
+    return F.coalesce(total, F.round(F.sum(c), places))

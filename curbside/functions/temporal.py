@@ -42,8 +42,8 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def wall_clock_timestamp(col: Column | str) -> Column:
-    """Parse year-first or month-first text into a timestamp_ntz; anything else gives NULL.
+def wall_clock_timestamp(col: Column | str, month_first: bool = True) -> Column:
+    """Parse year-first text, and month-first text unless turned off, into a timestamp_ntz, else NULL.
 
     Impossible dates ('2024-02-30') and times ('25:00') give NULL rather than rolling over. The
     accepted forms are checked with one regular expression each; the value itself comes from
@@ -56,11 +56,11 @@ def wall_clock_timestamp(col: Column | str) -> Column:
     year_first = F.coalesce(
         F.translate(c, "/", "-").try_cast("timestamp_ntz"), rewritten.try_cast("timestamp_ntz")
     )
-    month_first = F.regexp_replace(c, _MONTH_FIRST_PARTS, "$3-$1-$2$4")
-    return (
-        F.when(c.rlike(YEAR_FIRST), year_first)
-        .when(c.rlike(MONTH_FIRST), month_first.try_cast("timestamp_ntz"))
-    )
+    parsed = F.when(c.rlike(YEAR_FIRST), year_first)
+    if not month_first:
+        return parsed
+    reordered = F.regexp_replace(c, _MONTH_FIRST_PARTS, "$3-$1-$2$4")
+    return parsed.when(c.rlike(MONTH_FIRST), reordered.try_cast("timestamp_ntz"))
 
 
 def calendar_date(col: Column | str) -> Column:

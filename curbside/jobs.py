@@ -303,7 +303,7 @@ def csv_scan_strings(spark: SparkSession, folder: str) -> DataFrame:
 def csv_skip_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket lines that fit their header; wider lines are dropped."""
     read = fitting_lines(ticket_lines_read(_ticket_lines(spark, folder), _listing(spark, folder)))
-    return read.select("source_file", "line_no", nullify_tokens("objectid").alias("objectid"))
+    return read.select("source_file", "line_no", "objectid")
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,7 +321,7 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of all chosen weather files stacked by column name."""
-    read = nullify_text_columns(weather_lines_read(_weather_lines(spark, folder), _listing(spark, folder)))
+    read = weather_lines_read(_weather_lines(spark, folder), _listing(spark, folder))
     return read.select("source_file", "line_no", "datetime", "temp", "snow", "sealevelpressure")
 
 
@@ -380,7 +380,7 @@ def drop_invalid_keys(spark: SparkSession, folder: str) -> DataFrame:
 def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Weather lines with a valid timestamp."""
     lines = _weather_lines(spark, folder)
-    parsed = lines.select("source_file", "line_no", wall_clock_timestamp("datetime").alias("date_time"))
+    parsed = lines.select("source_file", "line_no", wall_clock_timestamp("datetime", month_first=False).alias("date_time"))
     return _drop_null_rows(parsed, ["date_time"])
 
 

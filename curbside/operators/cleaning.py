@@ -196,7 +196,7 @@ def clean_weather_lines(
         if r not in cols:
             value = F.lit(None)
         elif r == "datetime":
-            value = wall_clock_timestamp(F.col(r))
+            value = wall_clock_timestamp(F.col(r), month_first=False)
         elif r in WEATHER_TEXT_RAW:
             value = F.col(r)
         else:

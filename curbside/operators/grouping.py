@@ -9,16 +9,6 @@ from pyspark.sql import functions as F
 
 from curbside.functions.text import ci_key
 
-# Decimal type that measures are summed through, so that a sum does not depend on the order in
-# which partitions are combined.
-SUM_DECIMAL = "decimal(18,6)"
-
-
-def exact_sum(col: Column | str) -> Column:
-    """Sum of the non-NULL values as a double; NULL when all are NULL. Exact for 6 decimals."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(SUM_DECIMAL)).cast("double")
-
 
 def count_all(df: DataFrame, name: str = "n") -> DataFrame:
     """One row holding the number of rows; 0 (not NULL, not empty) for an empty input."""
@@ -32,7 +22,7 @@ def count_by_keys(df: DataFrame, keys: Sequence[str | Column], name: str = "tota
 
 def sum_by_keys(df: DataFrame, keys: Sequence[str | Column], measures: Mapping[str, str]) -> DataFrame:
     """One row per key combination with the sum of each measure (output name -> input column)."""
-    return df.groupBy(*keys).agg(*[exact_sum(src).alias(out) for out, src in measures.items()])
+    return df.groupBy(*keys).agg(*[F.sum(src).alias(out) for out, src in measures.items()])
 
 
 def avg_of_counts(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from curbside.functions.temporal import hour_of_seconds, hour_start
 from curbside.functions.weather import is_rainy
-from curbside.operators.grouping import exact_sum
 from curbside.operators.joins import join_small, reading_day
 
 
@@ -95,10 +94,10 @@ def fines_by_agency_and_violation(tickets: DataFrame) -> DataFrame:
     """
     grouped = tickets.groupBy("issuing_agency_code", "violation_code").agg(
         F.count(F.lit(1)).alias("tickets"),
-        F.coalesce(exact_sum("fine_amount"), F.lit(0.0)).alias("fines_issued"),
-        F.coalesce(exact_sum("total_paid"), F.lit(0.0)).alias("fines_paid"),
+        F.coalesce(F.sum("fine_amount"), F.lit(0.0)).alias("fines_issued"),
+        F.coalesce(F.sum("total_paid"), F.lit(0.0)).alias("fines_paid"),
     )
-    total = F.sum(F.col("fines_issued").cast("decimal(28,6)")).over(Window.partitionBy()).cast("double")
+    total = F.sum("fines_issued").over(Window.partitionBy())
     return grouped.withColumn("share_of_fines", F.try_divide(F.col("fines_issued"), total))
 
 
@@ -114,7 +113,7 @@ def hot_site_report(tickets: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_if(F.col("accident")).alias("accidents"),
-        exact_sum("fine_amount").alias("fines"),
+        F.sum("fine_amount").alias("fines"),
     )
 
 
@@ -130,7 +129,11 @@ def weather_gap_hours(spark: SparkSession, readings: DataFrame) -> DataFrame:
     )
     ends = per_hour.agg(
         F.min("hour_start").cast("string").alias("lo"),
-        F.timestamp_diff("HOUR", F.min("hour_start"), F.max("hour_start")).alias("hours"),
+        # Wall-clock hours: every day has 24, also where the session's time zone skips one.
+        (
+            F.datediff(F.max("hour_start"), F.min("hour_start")) * 24
+            + F.hour(F.max("hour_start")) - F.hour(F.min("hour_start"))
+        ).alias("hours"),
     ).first()
     if ends["lo"] is None:
         return per_hour.where(F.lit(False))
@@ -170,12 +173,12 @@ def daily_weather_summary(readings: DataFrame) -> DataFrame:
     This is the per-day weather side that the ticket-weather reports join to, as a table of its
     own. Rain is summed exactly and rounded half up to 2 places; NULL when all rain is NULL.
     """
-    from curbside.functions.numbers import round_half_up
+    from curbside.functions.numbers import rounded_sum
 
     return readings.groupBy(reading_day().alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(is_rainy("rain")).alias("wet_readings"),
-        round_half_up(exact_sum("rain"), 2).alias("total_rain"),
+        rounded_sum("rain", 2).alias("total_rain"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
     )
@@ -198,8 +201,8 @@ def agency_speeding_revenue(tickets: DataFrame) -> DataFrame:
         F.col("violation_desc").alias("_desc"),
     ).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.col("fine_amount").cast("decimal(18,6)")).alias("_issued"),
-        F.sum(F.col("total_paid").cast("decimal(18,6)")).alias("_paid"),
+        F.sum("fine_amount").alias("_issued"),
+        F.sum("total_paid").alias("_paid"),
     )
     speeding_desc = contains_all("_desc", SPEEDING_TERMS) & contains_none("_desc", MINOR_SPEEDING_TERMS)
     speeding = per_desc.where(F.when(F.col("_rows") > 0, speeding_desc).otherwise(F.lit(False)))

@@ -17,10 +17,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.numbers import round_half_up
+from curbside.functions.numbers import rounded_sum
 from curbside.functions.temporal import day_name, day_number, hour_of_seconds
 from curbside.functions.text import ci_key, contains_all, contains_none
-from curbside.operators.grouping import exact_sum
 from curbside.operators.joins import daily_label_counts, daily_reading_counts
 
 # Default cutoff of the recent-activity report (inclusive).
@@ -129,7 +128,7 @@ def monthly_precipitation(readings: DataFrame) -> DataFrame:
     """Rain per calendar month, rounded half up to 2 places; NULL for a month of NULL rain."""
     monthly = readings.groupBy(
         F.year("date_time").alias("year"), F.month("date_time").alias("month")
-    ).agg(round_half_up(exact_sum("rain"), 2).alias("total_precipitation_mm"))
+    ).agg(rounded_sum("rain", 2).alias("total_precipitation_mm"))
     return monthly.orderBy("year", "month")
 
 
@@ -160,15 +159,15 @@ def monthly_speeding_fines(tickets: DataFrame) -> DataFrame:
         tickets,
         [F.year("issue_date").alias("year"), F.month("issue_date").alias("month")],
         "violation_desc",
-        {"_fines_exact": F.sum(F.col("fine_amount").cast("decimal(18,6)"))},
+        {"_description_fines": F.sum("fine_amount")},
     )
     desc = F.col("_spelling")
     speeding = _after_grouping(exact, contains_all(desc, SPEEDING_TERMS) & contains_none(desc, MINOR_SPEEDING_TERMS))
     per_desc = speeding.groupBy("year", "month", ci_key("_spelling").alias("_desc_key")).agg(
-        F.min("_spelling").alias("_spelling"), F.sum("_fines_exact").alias("_fines")
+        F.min("_spelling").alias("_spelling"), F.sum("_description_fines").alias("_fines")
     )
     monthly = per_desc.groupBy("year", "month").agg(
-        F.sum("_fines").cast("double").alias("total_fines"),
+        F.sum("_fines").alias("total_fines"),
         F.expr("listagg(_spelling, '; ') WITHIN GROUP (ORDER BY _desc_key)").alias("violation_types"),
     )
     return monthly.orderBy("year", "month")

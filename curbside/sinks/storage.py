@@ -62,6 +62,12 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(conf).delete(hpath, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that the path names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def stage_observed(
     df: DataFrame, spark: SparkSession, label: str, metrics: dict[str, Column]
 ) -> tuple[DataFrame, dict, str]:

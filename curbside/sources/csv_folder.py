@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from curbside.operators.joins import join_small
-from curbside.sinks.storage import stage
+from curbside.sinks.storage import path_exists, remove_folder, stage_observed
 from curbside.sources.files import CSV_SUFFIX
 from curbside.sources.headers import normalized_name
 
@@ -29,8 +29,9 @@ from curbside.sources.headers import normalized_name
 # the read schema (every record here, as the schema is wider than any header).
 _RAW_RECORD = "_corrupt_record"
 
-# A quoted field, doubled quotes included; possessive quantifiers keep long fields cheap.
-_QUOTED_SPAN = r'"(?:[^"]++|"")*+"'
+# A quoted field, doubled quotes included; a quote inside an unquoted field opens nothing. Possessive
+# quantifiers keep long fields cheap.
+_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"'
 
 
 def _field_names(width: int) -> list[str]:
@@ -60,7 +61,8 @@ def scan_fields(
     `field_count` is the number of fields the record really has, counted on its raw text (commas
     outside quoted spans): Spark reads an unquoted empty field as NULL, so a trailing empty field
     and a missing one look alike in `fields`. `folder` is a folder (its `*.csv` files are read) or
-    an explicit list of file paths. Returns None when there is no file to read. The CSV text is parsed once: the records,
+    an explicit list of file paths. Returns None for a folder without such files and raises when the folder
+    does not exist. Records with more than `max_fields` fields have the files read again for their width. The CSV text is parsed once: the records,
     each tagged with a position that increases within its file split, are staged as Parquet under
     the shared folder. Records are then numbered per file from the staged copy: per-split counts
     (one row per split) give each split's offset in its file.
@@ -82,12 +84,14 @@ def scan_fields(
             .option("recursiveFileLookup", "false")
             .csv(_csv_paths(folder))
         )
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND" or not isinstance(folder, str) or not path_exists(spark, folder):
+            raise
         return None
     record = F.col(_RAW_RECORD)
-    unquoted = F.regexp_replace(record, _QUOTED_SPAN, "")
+    unquoted = F.regexp_replace(record, _QUOTED_FIELD, "$1")
     counted = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
-    tagged = stage(
+    tagged, seen, staged_at = stage_observed(
         raw.select(
             F.array(*_field_names(max_fields)).alias("fields"),
             F.when(record.isNull(), F.lit(max_fields)).otherwise(counted).cast("int").alias("field_count"),
@@ -98,7 +102,11 @@ def scan_fields(
         ),
         spark,
         "csv-records",
+        {"widest": F.max("field_count")},
     )
+    if (seen["widest"] or 0) > max_fields:
+        remove_folder(spark, staged_at)
+        return scan_fields(spark, folder, seen["widest"] + 1, multi_line)
     blocks = tagged.groupBy("source_file", "_block").agg(
         F.min("_ord").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -138,7 +146,7 @@ def read_csv_lines(
 
     `folder` may also be an explicit list of CSV file paths (as an incremental load passes the
     files of one batch). Every value stays text, exactly as written (missing-value tokens are handled later by the
-    cleaning steps). `max_fields` must exceed the widest header; a wider header fails the read.
+    cleaning steps). `max_fields` is a first guess at the widest record.
     `multi_line` allows quoted line breaks (each file is then read by one task); turn it off for
     very large files with single-line records so that they split across tasks.
     """
@@ -160,9 +168,6 @@ def read_csv_lines(
         F.transform(_present_fields(), lambda f: normalized_name(f)).alias("names"),
         F.col("field_count").alias("_header_fields"),
     )
-    too_wide = headers.where(F.col("_header_fields") >= max_fields).limit(1).collect()
-    if too_wide:
-        raise ValueError(f"{too_wide[0].source_file}: header has {max_fields} or more fields; raise max_fields")
     clash = headers.where(F.size(F.array_distinct("names")) < F.size("names")).limit(1).collect()
     if clash:
         raise ValueError(f"{clash[0].source_file}: header fields collide after normalization")
