@@ -37,7 +37,7 @@ from curbside.operators.cleaning import fill_defaults as _fill_defaults
 from curbside.operators.cleaning import clean_ticket_lines, nullify_text_columns, parse_weather_measures
 from curbside.operators.joins import join_on_date as _join_on_date
 from curbside.operators.shaping import rename_columns as _rename, select_existing as _select_existing
-from curbside.plans import insights, reports
+from curbside.plans import insights, reports, tracing
 from curbside.plans.merge import write_merged_version
 from curbside.plans.pipelines import (
     clean_ticket_export,
@@ -56,17 +56,19 @@ from curbside.schemas import (
     WEATHER_FOLDER,
     weather_names,
 )
-from curbside.sinks.storage import new_folder
+from curbside.sinks.storage import new_folder, remove_folder, stage, stage_observed
 from curbside.sinks.tables import (
     TICKET_TABLE,
     WEATHER_TABLE,
     append_table,
     append_tickets,
-    check_text_lengths,
     conform_schema as _conform,
     create_tables,
     key_conflicts,
+    length_violations,
     load_row_count as _row_count,
+    longest_values,
+    raise_on_long_text,
 )
 from curbside.sources.files import chosen_files
 from curbside.sources.headers import assert_no_collisions, columns_present, header_columns
@@ -212,6 +214,27 @@ def agency_speeding_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return insights.agency_speeding_revenue(_violations(spark, folder))
 
 
+def ticket_weather_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored ticket with the weather it was issued in, written as a table."""
+    facts = tracing.ticket_weather_facts(_violations(spark, folder), _readings(spark, folder))
+    return stage(facts, spark, "ticket-weather-facts")
+
+
+def agency_daily_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each agency's tickets per day against its own recent same weekdays."""
+    return tracing.agency_daily_anomalies(_violations(spark, folder))
+
+
+def rain_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of a wet day on tickets and accidents, weekday and month accounted for."""
+    return tracing.rain_effect(spark, _violations(spark, folder), _readings(spark, folder))
+
+
+def lost_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates, times and amounts that a ticket load turns into NULL."""
+    return tracing.lost_values(fitting_lines(ticket_lines_read(_ticket_lines(spark, folder), _listing(spark, folder))))
+
+
 # ----- loads -----------------------------------------------------------------------------
 
 
@@ -240,13 +263,23 @@ def ticket_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned ticket rows shaped to the declared types; fails on over-long text."""
     rows = _conform(ticket_rows_cleaned(spark, folder), TICKET_COLUMNS)
-    check_text_lengths(rows, TICKET_COLUMNS)
-    return rows
+    staged, longest, staged_at = stage_observed(rows, spark, "conformed", longest_values(rows, TICKET_COLUMNS))
+    try:
+        raise_on_long_text(length_violations(longest, TICKET_COLUMNS), TICKET_COLUMNS)
+    except ValueError:
+        remove_folder(spark, staged_at)
+        raise
+    return staged
 
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of the cleaned export that repeat within it or are already stored."""
-    return key_conflicts(ticket_rows_cleaned(spark, folder), _violations(spark, folder), "ticket_id")
+    ids = ticket_rows_cleaned(spark, folder).select("ticket_id")
+    staged, seen, staged_at = stage_observed(ids, spark, "new-ids", {"rows": F.count(F.lit(1))})
+    try:
+        return stage(key_conflicts(staged, _violations(spark, folder), "ticket_id", seen["rows"]), spark, "key-conflicts")
+    finally:
+        remove_folder(spark, staged_at)
 
 
 def load_row_count(spark: SparkSession, folder: str) -> DataFrame:
