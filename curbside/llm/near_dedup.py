@@ -3,6 +3,9 @@
 Each set of shingles is sketched by registers that hold exponentially spaced, truncated minima. Sketches
 that agree on a band of registers are candidates. Candidates are gathered in bounded groups of tasks,
 where the likeliest pairs are compared first, on full sets, and pairs already connected not at all.
+
+In large clusters of candidates each document is first compared with one leader only, which connects
+the copies of one text in linear time. What is left to compare are documents whose leaders differ.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.components import connected_components
@@ -28,8 +31,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE = 1.001
 # Pairs estimated this far below the threshold (four standard errors of the estimate) are not compared.
 LEAST_ESTIMATE = 0.60
-# Documents gathered in one task: small clusters share tasks, larger ones are dealt in blocks and every
-# two blocks meet once.
+# Documents gathered in one task: small clusters share tasks. In larger ones those not yet connected are
+# dealt in blocks, and every two blocks meet once.
 TASK_DOCUMENTS = 512
 BLOCK_DOCUMENTS = 1024
 HASH_BITS = 52
@@ -115,8 +118,32 @@ def estimated_similarity(equal: np.ndarray, above: np.ndarray, size: np.ndarray,
     return (b - np.sqrt(np.maximum(b * b - 4 * a * equal * u * v, 0))) / (2 * a)
 
 
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sets, as sorted arrays, share enough of their union."""
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * both >= SIMILAR_PERCENT * (len(one) + len(other) - both)
+
+
+def led_links(table: pa.Table) -> pa.Table:
+    """Links of documents to their leaders (column leader, among the rows too) that are similar to them."""
+    keys, leaders = table.column("row_key").to_numpy(), table.column("leader").to_numpy()
+    sets: list[np.ndarray] = []
+    for batch in table.select(["text"]).combine_chunks().to_batches():
+        for start in range(0, len(batch), BLOCK_ROWS):
+            shingles, first = shingle_sets(text_block(batch.column(0).slice(start, BLOCK_ROWS)))
+            sets += np.split(shingles, first[1:-1])
+    at = {key: i for i, key in enumerate(keys.tolist())}
+    found = [i for i, leader in enumerate(leaders.tolist()) if keys[i] != leader and similar(sets[i], sets[at[leader]])]
+    return pa.table({"a": keys[found], "b": leaders[found]})
+
+
 def similar_links(table: pa.Table) -> pa.Table:
-    """Links that connect all similar texts of a task, and no others."""
+    """Links that connect all similar texts of a task, and no others. Rows with equal labels are connected
+    already."""
+    _, group, times = np.unique(table.column("label").to_numpy(), return_inverse=True, return_counts=True)
+    # Rows of the commonest label come last: they are compared with the others, not among themselves.
+    order = np.argsort(group == times.argmax(), kind="stable")
+    table, group = table.take(pa.array(order)), group[order]
     keys = table.column("row_key").to_numpy()
     sets: list[np.ndarray] = []
     registers = np.zeros((len(keys), REGISTERS), np.uint16)
@@ -127,7 +154,7 @@ def similar_links(table: pa.Table) -> pa.Table:
             sets += np.split(shingles, first[1:-1])
     sizes = np.array([len(s) for s in sets], float)
     pairs = []
-    for i in range(len(keys) - 1):
+    for i in range(len(keys) - times.max()):
         equal = (registers[i + 1 :] == registers[i]).sum(1)
         near = np.flatnonzero(equal >= REGISTERS * (LEAST_ESTIMATE - 0.1))
         if len(near):
@@ -140,14 +167,11 @@ def similar_links(table: pa.Table) -> pa.Table:
         left, right, order = np.concatenate(pairs, 1)
         order = np.argsort(order, kind="stable")
         left, right = left[order].astype(int), right[order].astype(int)
-        group = np.arange(len(keys))
         while len(left):
             for a, b in zip(left[:256].tolist(), right[:256].tolist()):
-                if group[a] != group[b]:
-                    both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                    if 100 * both >= SIMILAR_PERCENT * (len(sets[a]) + len(sets[b]) - both):
-                        group[group == group[b]] = group[a]
-                        found.append((a, b))
+                if group[a] != group[b] and similar(sets[a], sets[b]):
+                    group[group == group[b]] = group[a]
+                    found.append((a, b))
             left, right = left[256:], right[256:]
             apart = group[left] != group[right]
             left, right = left[apart], right[apart]
@@ -155,6 +179,72 @@ def similar_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": keys[a], "b": keys[b]})
 
 
+def texts_of(texts: DataFrame, dealt: DataFrame) -> DataFrame:
+    """`dealt` with the text of each row_key. Only texts that a bounded filter finds in `dealt` are shuffled."""
+    slot = F.pmod("row_key", F.lit(filter_bits(dealt.count()))).alias("slot")
+    twice = dealt.select(slot).unionByName(dealt.select(slot))
+    wanted = may_repeat(texts.select("row_key", "text", slot), repeat_filter(twice)).where("may_repeat").drop("may_repeat")
+    return wanted.join(dealt, "row_key")
+
+
+def links_to_leaders(texts: DataFrame, banded: DataFrame) -> DataFrame:
+    """Links (a, b) of each document to the smallest node b of its fullest band, where they are similar.
+
+    `banded` has the bands of every node. A leader's followers are dealt to tasks of bounded size.
+    """
+    bands = banded.groupBy("band").agg(F.count(F.lit(1)).alias("nodes"), F.min("node").alias("leader"))
+    # A computed key gives the join a shuffle of its own, of which Spark can split skewed partitions.
+    bands = bands.withColumn("band", F.col("band").bitwiseXOR(F.lit(0).cast("long")))
+    fullest = banded.join(bands, "band").groupBy("node").agg(F.max(F.struct("nodes", "leader", "band")).alias("at"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("at.nodes") / TASK_DOCUMENTS))
+    followers = fullest.select(
+        F.col("node").alias("row_key"), F.col("at.leader").alias("leader"), F.xxhash64("at.band", part).alias("task")
+    ).where("row_key <> leader").checkpoint()
+    leaders = followers.select(F.col("leader").alias("row_key"), "leader", "task").distinct()
+    return (
+        texts_of(texts, followers.unionByName(leaders).checkpoint())
+        .groupBy("task").applyInArrow(led_links, "a bigint, b bigint").checkpoint()
+    )
+
+
+def unconnected(banded: DataFrame, led: DataFrame) -> DataFrame:
+    """row_key, label and tasks of nodes that share a band with one of another label.
+
+    Nodes linked to the same leader share its label. In each cluster, blocks of the commonest label meet
+    only blocks of all others, so the work grows with the nodes that no common leader connects.
+    """
+    labelled = banded.join(led.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left").withColumn(
+        "label", F.coalesce("label", "node")
+    ).checkpoint()
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
+    mixed = mixed.select(F.col("band").bitwiseXOR(F.lit(0).cast("long")).alias("band"))
+    nodes = labelled.join(mixed, "band").select("node", "component", "label").distinct().checkpoint()
+    labels = nodes.groupBy("component", "label").agg(F.count(F.lit(1)).alias("nodes"))
+    plan = labels.groupBy("component").agg(
+        F.max(F.struct("nodes", "label")).alias("common"), F.sum("nodes").alias("nodes")
+    ).select(
+        "component", F.col("common.label").alias("common"),
+        F.ceil(F.col("common.nodes") / BLOCK_DOCUMENTS).alias("common_blocks"),
+        F.ceil((F.col("nodes") - F.col("common.nodes")) / BLOCK_DOCUMENTS).alias("blocks"),
+    ).checkpoint()
+
+    def each(blocks: str, name) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1), name)
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+    with_others = each("blocks", lambda other: F.concat_ws("-", "component", F.lit("common"), own("common_blocks"), other))
+    with_all = F.concat(
+        each("common_blocks", lambda other: F.concat_ws("-", "component", F.lit("common"), other, own("blocks"))),
+        each("blocks", lambda other: F.concat_ws("-", "component", F.least(own("blocks"), other), F.greatest(own("blocks"), other))),
+    )
+    return nodes.join(plan, "component").select(
+        F.col("node").alias("row_key"), "label",
+        F.when(F.col("label") == F.col("common"), with_others).otherwise(with_all).alias("tasks"),
+    )
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, row_key, n_shingles, component_id and kept.
 
@@ -175,26 +265,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     clusters = connected_components(banded.join(buckets, "band").select(F.col("node").alias("a"), "b"))
 
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("nodes")).checkpoint()
+    sized = clusters.join(sizes, "component")
     small = F.col("nodes") <= 2 * BLOCK_DOCUMENTS
     tasks = max(1, clusters.count() // TASK_DOCUMENTS)
-    blocks = F.ceil(F.col("nodes") / BLOCK_DOCUMENTS)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    meetings = F.transform(
-        F.sequence(F.lit(0).cast("long"), blocks - 1),
-        lambda other: F.concat_ws("-", "component", F.least(own, other), F.greatest(own, other)),
+    dealt = sized.where(small).select(
+        F.col("node").alias("row_key"), F.col("node").alias("label"),
+        F.array(F.pmod(F.xxhash64("component"), F.lit(tasks)).cast("string")).alias("tasks"),
     )
-    dealt = clusters.join(sizes, "component").select(
-        F.col("node").alias("row_key"),
-        F.when(small, F.array(F.pmod(F.xxhash64("component"), F.lit(tasks)).cast("string"))).otherwise(meetings).alias("tasks"),
-    ).checkpoint()
-    # Only texts that a bounded filter finds among the clusters' nodes are shuffled.
-    slot = F.pmod("row_key", F.lit(filter_bits(dealt.count()))).alias("slot")
-    twice = dealt.select(slot).unionByName(dealt.select(slot))
-    wanted = may_repeat(texts.select("row_key", "text", slot), repeat_filter(twice)).where("may_repeat").drop("may_repeat")
+    led = None
+    if not sizes.where(~small).isEmpty():
+        large = sets.join(sized.where(~small), "node").select("node", "component", F.explode("bands").alias("band")).checkpoint()
+        led = links_to_leaders(texts, large)
+        dealt = dealt.unionByName(unconnected(large, led))
     links = (
-        wanted.join(dealt, "row_key").select("row_key", "text", F.explode("tasks").alias("task"))
+        texts_of(texts, dealt.checkpoint()).select("row_key", "label", "text", F.explode("tasks").alias("task"))
         .groupBy("task").applyInArrow(similar_links, "a bigint, b bigint")
     )
+    if led is not None:
+        links = links.unionByName(led)
     components = connected_components(links)
 
     nodes = sketched.select("doc_id", "row_key", "n_shingles", "set_hash").join(

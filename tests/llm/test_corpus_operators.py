@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+from curbside.llm import near_dedup
 from curbside.llm.byte_bpe import ByteBPE, encode_documents
 from curbside.llm.components import connected_components
 from curbside.llm.exact_dedup import exact_duplicates
@@ -83,7 +84,8 @@ def test_one_of_fully_equal_rows_stays(spark):
     assert sorted(r.kept for r in exact_duplicates(rows).collect()) == [False, False, True]
 
 
-def test_near_duplicates_match_comparing_all_pairs(docs, texts, empty):
+def check_near_duplicates(docs, texts):
+    """Compare with linking all pairs of texts, whose ids are their places."""
     sets = []
     for t in texts:
         w = WORD.findall((t or "").lower())
@@ -97,9 +99,29 @@ def test_near_duplicates_match_comparing_all_pairs(docs, texts, empty):
     for r in near_duplicates(docs).collect():
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), group[r.doc_id])
         assert r.kept == (r.doc_id == group[r.doc_id])
+
+
+def test_near_duplicates_match_comparing_all_pairs(docs, texts, empty):
+    check_near_duplicates(docs, texts)
     assert near_duplicates(empty).count() == 0
 
 
+def test_large_groups_of_near_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_dedup, "TASK_DOCUMENTS", 8)
+    rng = random.Random(4)
+    texts = []
+    for stem in ("lo", "mi"):
+        base = words(rng, 120, stem).split()
+        for i in range(70):
+            copy = list(base)
+            for _ in range(rng.randint(0, 7)):  # some copies are linked to few others, some to none
+                copy[rng.randrange(len(copy))] = f"new{i}"
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    check_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), texts)
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101)]
     found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
