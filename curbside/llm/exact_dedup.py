@@ -19,14 +19,18 @@ BITS_PER_ROW = 16
 MAX_FILTER_BITS = 1 << 29
 
 
-def repeat_filter(prints: DataFrame) -> DataFrame:
-    """Bitmaps of the filter bits that at least two rows of `prints` (column slot) fall on."""
-    repeated = prints.groupBy("slot").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    return repeated.groupBy(F.expr(f"slot div {BITMAP_BITS}").alias("bitmap_no")).agg(
+def slot_filter(prints: DataFrame) -> DataFrame:
+    """Bitmaps of the filter bits that rows of `prints` (column slot) fall on."""
+    return prints.groupBy(F.expr(f"slot div {BITMAP_BITS}").alias("bitmap_no")).agg(
         F.bitmap_construct_agg(F.expr(f"slot % {BITMAP_BITS}")).alias("bitmap")
     )
 
 
+def repeat_filter(prints: DataFrame) -> DataFrame:
+    """Bitmaps of the filter bits that at least two rows of `prints` (column slot) fall on."""
+    return slot_filter(prints.groupBy("slot").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"))
+
+
 def filter_bits(rows: int) -> int:
     """Size of a filter for so many rows, in whole bitmaps."""
     wanted = min(MAX_FILTER_BITS, BITS_PER_ROW * rows)
@@ -34,9 +38,9 @@ def filter_bits(rows: int) -> int:
 
 
 def may_repeat(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """`rows` (with a column slot) and a column may_repeat: whether another row can have the same slot.
+    """`rows` (with a column slot) and a column may_repeat: whether the slot's bit is set in `bitmaps`.
 
-    `bitmaps` comes from repeat_filter, whose size filter_bits bounds, and so can be broadcast.
+    They come from repeat_filter or slot_filter, whose size filter_bits bounds, and so can be broadcast.
     """
     byte = F.conv(F.hex(F.expr(f"substring(bitmap, cast(slot % {BITMAP_BITS} div 8 as int) + 1, 1)")), 16, 10)
     is_set = byte.cast("int").bitwiseAND(F.expr("shiftleft(1, cast(slot % 8 as int))")) != 0

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.components import connected_components
-from curbside.llm.exact_dedup import filter_bits, may_repeat, repeat_filter
+from curbside.llm.exact_dedup import filter_bits, may_repeat, slot_filter
 from curbside.llm.text_blocks import BLOCK_ROWS, TextBlock, map_text_blocks, split_words, text_block
 
 SHINGLE_WORDS = 5
@@ -182,8 +182,7 @@ def similar_links(table: pa.Table) -> pa.Table:
 def texts_of(texts: DataFrame, dealt: DataFrame) -> DataFrame:
     """`dealt` with the text of each row_key. Only texts that a bounded filter finds in `dealt` are shuffled."""
     slot = F.pmod("row_key", F.lit(filter_bits(dealt.count()))).alias("slot")
-    twice = dealt.select(slot).unionByName(dealt.select(slot))
-    wanted = may_repeat(texts.select("row_key", "text", slot), repeat_filter(twice)).where("may_repeat").drop("may_repeat")
+    wanted = may_repeat(texts.select("row_key", "text", slot), slot_filter(dealt.select(slot))).where("may_repeat").drop("may_repeat")
     return wanted.join(dealt, "row_key")
 
 
@@ -199,7 +198,7 @@ def links_to_leaders(texts: DataFrame, banded: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("at.nodes") / TASK_DOCUMENTS))
     followers = fullest.select(
         F.col("node").alias("row_key"), F.col("at.leader").alias("leader"), F.xxhash64("at.band", part).alias("task")
-    ).where("row_key <> leader").checkpoint()
+    ).where("row_key <> leader")
     leaders = followers.select(F.col("leader").alias("row_key"), "leader", "task").distinct()
     return (
         texts_of(texts, followers.unionByName(leaders).checkpoint())
@@ -215,7 +214,7 @@ def unconnected(banded: DataFrame, led: DataFrame) -> DataFrame:
     """
     labelled = banded.join(led.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left").withColumn(
         "label", F.coalesce("label", "node")
-    ).checkpoint()
+    )
     mixed = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
     mixed = mixed.select(F.col("band").bitwiseXOR(F.lit(0).cast("long")).alias("band"))
     nodes = labelled.join(mixed, "band").select("node", "component", "label").distinct().checkpoint()
