@@ -13,7 +13,7 @@ from curbside.plans.pipelines import (
     load_weather,
     ticket_quarantine,
 )
-from curbside.sinks.tables import TICKET_TABLE, WEATHER_TABLE, LoadRejected, assign_sequential_ids
+from curbside.sinks.tables import TICKET_TABLE, WEATHER_TABLE, LoadRejected, assign_sequential_ids, with_positions
 from tests.rawdata import (
     TICKET_HEADER,
     WEATHER_HEADER,
@@ -169,11 +169,18 @@ def test_weather_loaded_twice_gets_new_ids(spark, weather_files):
     assert ids == list(range(1, 21))
 
 
-def test_sequential_ids_have_no_gaps_across_partitions(spark):
-    df = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "v")
-    staged = df.repartition(5)
-    got = sorted(r[0] for r in assign_sequential_ids(staged.cache(), 41).select("record_id").collect())
-    assert got == list(range(42, 1042))
+def test_sequential_ids_do_not_depend_on_how_files_are_split(spark, scratch):
+    rows = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "v").repartition(5)
+    with_positions(rows).write.parquet(f"{scratch}/rows")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = []
+    try:
+        for size in ("128m", "1k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found.append(dict(assign_sequential_ids(spark.read.parquet(f"{scratch}/rows"), 41).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert sorted(found[0]) == list(range(42, 1042)) and found[0] == found[1]
 
 
 def test_merge_keeps_latest_version_and_is_idempotent(spark):

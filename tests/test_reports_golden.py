@@ -1,10 +1,11 @@
-"""The eight reports on a small hand-checked set of tickets and readings, row order included."""
+"""The reports and further analyses on a small hand-checked set of tickets and readings, row order included."""
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from curbside.plans import reports
+from curbside.plans import insights, reports
 
 D = dt.date
 T = dt.datetime
@@ -93,3 +94,95 @@ def test_accented_spelling_joins_its_group(spark, tickets):
     )
     got = rows(reports.agency_tickets_since(tickets.unionByName(extra)))
     assert got == [("METRO", 4), ("PARKS", 1)]
+
+
+def unordered(df):
+    return sorted(rows(df), key=str)
+
+
+@pytest.fixture(scope="module")
+def sited(tickets):
+    """Tickets 1 to 3 are from site A, the others have no location."""
+    return tickets.withColumn("location", F.when(F.col("ticket_id") <= 3, "A"))
+
+
+def test_mean_tickets_by_hour(tickets):
+    assert rows(insights.mean_tickets_by_hour(tickets)) == [(9, 3, 1.0), (14, 2, 2 / 3)]
+    assert rows(insights.mean_tickets_by_hour(tickets.limit(0))) == []
+
+
+def test_tickets_in_rainy_hour(tickets, readings):
+    assert rows(insights.tickets_in_rainy_hour(tickets, readings)) == [(2,)]
+
+
+def test_wet_dry_daily_accident_share(tickets, readings):
+    assert rows(insights.wet_dry_daily_accident_share(tickets, readings)) == [
+        ("dry", 1, 1, 1, 1.0, 1.0), ("wet", 1, 2, 1, 2.0, 0.5)
+    ]
+
+
+def test_fines_by_agency_and_violation(tickets):
+    coded = tickets.selectExpr(
+        "ticket_id % 2 as issuing_agency_code", "cast(null as string) as violation_code", "fine_amount", "fine_amount / 2 as total_paid"
+    )
+    assert unordered(insights.fines_by_agency_and_violation(coded)) == [
+        (0, None, 3, 550.0, 275.0, 550 / 975), (1, None, 4, 425.0, 212.5, 425 / 975)
+    ]
+
+
+def test_hot_site_report(sited):
+    assert unordered(insights.hot_site_report(sited)) == [
+        ("A", 2024, 10, 1, 1, 150.0), ("A", 2024, 9, 2, 1, 150.0), (None, 2024, 10, 3, 1, 600.0), (None, None, None, 1, 0, 75.0)
+    ]
+
+
+def test_site_hour_profile(sited):
+    assert unordered(insights.site_hour_profile(sited)) == [
+        ("A", 14, 1, 1), ("A", 9, 2, 1), (None, 0, 1, 0), (None, 14, 1, 0), (None, 9, 1, 1)
+    ]
+
+
+@pytest.mark.parametrize(
+    "times, gaps",
+    [
+        ([(0, 0), (1, 0), (2, 0)], []),  # the hour that New York's clocks skip is an hour like others
+        ([(0, 0), (2, 0), (2, 30)], [(T(2024, 3, 10, 1), 0), (T(2024, 3, 10, 2), 2)]),
+        ([], []),
+    ],
+)
+def test_weather_gap_hours(spark, times, gaps):
+    found = spark.createDataFrame([(T(2024, 3, 10, h, m),) for h, m in times], "date_time timestamp_ntz")
+    assert unordered(insights.weather_gap_hours(spark, found)) == gaps
+
+
+def test_disposition_lag(tickets):
+    disposed = tickets.withColumns(
+        {
+            "disposition_type": F.when(F.col("ticket_id") <= 2, "PAID"),
+            "disposition_date": F.expr("case ticket_id when 1 then date'2024-10-02' when 2 then date'2024-09-29' end"),
+        }
+    )
+    assert unordered(insights.disposition_lag(disposed)) == [
+        ("PAID", 2024, 9, 2, 2, 0.5, 2, 1), (None, 2024, 10, 4, 0, None, None, 0), (None, None, None, 1, 0, None, None, 0)
+    ]
+
+
+def test_daily_weather_summary(readings):
+    warmer = readings.withColumn("temperature", F.col("record_id").cast("double"))
+    assert unordered(insights.daily_weather_summary(warmer)) == [
+        (D(2024, 10, 1), 2, 0, 0.0, 4.0, 5.0), (D(2024, 11, 1), 1, 0, None, 6.0, 6.0), (D(2024, 9, 30), 3, 2, 0.75, 1.0, 3.0)
+    ]
+
+
+def test_agency_speeding_revenue(tickets):
+    paid = tickets.withColumn("total_paid", F.col("fine_amount") / 2)
+    assert unordered(insights.agency_speeding_revenue(paid)) == [
+        (2024, 10, "METRO", 2, 100.0, 50.0), (2024, 10, "PARKS", 1, 150.0, 75.0), (2024, 9, "METRO", 1, 100.0, 50.0)
+    ]
+
+
+def test_late_ticket_arrivals(spark):
+    lines = [("a", D(2024, 10, 1)), ("a", D(2024, 10, 7)), ("a", D(2024, 9, 30)), ("b", D(2024, 9, 30)), ("b", D(2024, 10, 1)), ("c", None)]
+    assert unordered(insights.late_ticket_arrivals(spark.createDataFrame(lines, "source_file string, issue_date date"))) == [
+        ("a", D(2024, 10, 1), 3, 1, D(2024, 9, 30)), ("b", D(2024, 10, 1), 2, 1, D(2024, 9, 30)), ("c", None, 1, 0, None)
+    ]
