@@ -24,17 +24,25 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the runs of lines that earlier ones have. Those with nothing else go."""
+    """Documents without the runs of lines that earlier ones have. Those with nothing else go.
+
+    A column row_no, unique once the stage is written, tells rows apart that are equal in all else.
+    """
     shorter = remove_repeated_lines(docs).where("removed_chunks = 0 OR text RLIKE '[^ \\\\t-\\\\r]'")
     changed = F.when(F.col("removed_chunks") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return shorter.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return shorter.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(
+        *docs.columns, F.monotonically_increasing_id().alias("row_no")
+    )
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where("NOT kept").select("row_key")
+    """One document of each group of near-duplicates, and one of rows equal in id and text: the smallest row_no."""
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    dropped = near_duplicates(docs).where("NOT kept").select("row_key", F.lit(-1).cast("long").alias("stays")).distinct()
+    again = keyed.groupBy("row_key").agg(F.min("row_no").alias("stays"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    gone = dropped.unionByName(again.drop("rows"))
+    beyond = (keyed["row_key"] == gone["row_key"]) & (keyed["row_no"] > gone["stays"])
+    return keyed.join(gone, beyond, "left_anti").drop("row_key", "row_no")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from curbside.llm import near_dedup
 from curbside.llm.byte_bpe import ByteBPE, encode_documents
 from curbside.llm.components import connected_components
@@ -122,6 +123,18 @@ def test_large_groups_of_near_duplicates(spark, monkeypatch):
     check_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), texts)
 
 
+def test_one_of_repeated_rows_leaves_the_pipeline_stage(spark, scratch):
+    rng = random.Random(6)
+    text, other = words(rng, 40, "lo"), words(rng, 40, "mi")
+    # Made up: a file loaded twice, and a near copy under another id.
+    rows = [(1, text, len(text)), (2, other, len(other)), (3, text + " end", len(text) + 4)] * 2 + [(None, "x y", 3)] * 3
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint").repartition(3)
+    corpus_pipeline.unrepeated_lines(spark, docs, "").write.parquet(str(scratch / "lines"))
+    left = corpus_pipeline.distinct_documents(spark, spark.read.parquet(str(scratch / "lines")), "")
+    assert left.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in left.collect()) == ["1", "2", "None"]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101)]
     found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
