@@ -1,8 +1,10 @@
 """Removes runs of lines that other documents have too.
 
 Each text is cut into chunks of lines where a rolling hash over the last lines says so, so that an
-inserted or deleted line only changes the chunks around it. Chunks of several lines that occur more
-than once in the whole collection are kept where they come first and removed everywhere else.
+inserted or deleted line only changes the chunks around it. Every two neighbouring lines are a chunk
+too, so that a repeated run is found from its first line to its last, wherever the cuts fall. Chunks
+that occur more than once in the whole collection are kept where they come first and removed
+everywhere else.
 """
 
 from __future__ import annotations
@@ -18,9 +20,7 @@ from curbside.llm.text_blocks import TextBlock, slices_of, text_block
 
 # Lines the rolling hash sees, and lines between two cuts on average.
 ROLLING_LINES = 2
-LINES_PER_CHUNK = 4
-# Lines with visible text that a chunk needs to be compared at all.
-LEAST_LINES = 2
+LINES_PER_CHUNK = 2
 CHUNK = "struct<start: int, size: int, hash: bigint>"
 
 
@@ -31,9 +31,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def line_chunks(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, start, end and hash of each chunk with enough lines; offsets count from the block's start.
+    """Text, start, end and hash of each chunk of two lines or more; offsets count from the block's start.
 
-    A chunk ends before the line break of its last line, so it is the same at the end of a text.
+    Blank lines do not count. A chunk ends before the line break of its last line, so it is the same at the end of a text.
     """
     breaks = np.flatnonzero(block.data == 10)
     bounds = np.unique(np.concatenate([block.offsets, breaks, breaks + 1]))
@@ -57,8 +57,13 @@ def line_chunks(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     count = last - first + 1
     place = np.arange(len(line)) - np.repeat(first, count)
     combined = np.add.reduceat(mix(line + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first) if len(first) else line
-    enough = count >= LEAST_LINES
-    return text[first][enough], start[first][enough], end[last][enough], mix(combined)[enough]
+    longer = count > 2
+    pair = np.flatnonzero(~new_text)
+    both = mix(line[pair]) + mix(line[pair + 1] + np.uint64(0x9E3779B97F4A7C15))
+    first, last = np.append(pair, first[longer]), np.append(pair + 1, last[longer])
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], last[order]
+    return text[first], start[first], end[last], mix(np.append(both, combined[longer])[order])
 
 
 def chunk_column(text: Column) -> Column:
@@ -77,6 +82,28 @@ def chunk_column(text: Column) -> Column:
     return chunks(text)
 
 
+def runs_of(spans: Column) -> Column:
+    """The arrays of (start, size), sorted by start, with overlapping spans made one."""
+
+    @F.arrow_udf("array<struct<start: int, size: int>>")
+    def merge(arrays: pa.Array) -> pa.Array:
+        lengths = arrays.value_lengths().fill_null(0).to_numpy()
+        found = arrays.flatten()
+        base = np.repeat(np.arange(len(arrays)), lengths) << 32  # spans of different texts lie apart
+        start = found.field("start").to_numpy().astype(np.int64) + base
+        reach = np.maximum.accumulate(start + found.field("size").to_numpy())
+        first = np.flatnonzero(np.append(True, start[1:] >= reach[:-1])[: len(start)])
+        last = np.append(first[1:], len(start))[: len(first)] - 1
+        runs = pa.StructArray.from_arrays(
+            [pa.array((start - base)[first].astype(np.int32)), pa.array((reach[last] - start[first]).astype(np.int32))],
+            ["start", "size"],
+        )
+        ends = np.searchsorted(first, np.append(0, np.cumsum(lengths)))
+        return pa.ListArray.from_arrays(ends.astype(np.int32), runs)
+
+    return merge(spans)
+
+
 def without_spans(text: Column, spans: Column) -> Column:
     """The text without the bytes of `spans`, an array of (start, size) in order, and without the line
     break that follows each."""
@@ -88,10 +115,10 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 
 def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """row_key and spans (start and size in bytes, in order) of chunks that an earlier document has.
+    """row_key and spans (start and size in bytes, in order) of runs of lines that come earlier too.
 
     Earlier is the smaller id (NULL first), then the smaller row_key, then the earlier place in the
-    text. row_key is the hash of id and text: rows equal in both count as one document.
+    text, if the two do not overlap. row_key is the hash of id and text: rows equal in both count as one document.
     """
     chunks = docs.select(
         F.col(id_column).alias("doc_id"), F.xxhash64(id_column, text_column).alias("row_key"),
@@ -108,13 +135,16 @@ def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str
     firsts = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
     # A computed key gives the join a shuffle of its own, of which Spark can split skewed partitions.
     firsts = firsts.withColumn("chunk", F.concat("chunk", F.lit(b"")))
-    again = candidates.join(firsts, ["hash", "chunk"]).where(~place.eqNullSafe(F.col("first")))
-    return again.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
+    again = candidates.join(firsts, ["hash", "chunk"]).where(
+        (F.col("row_key") != F.col("first.row_key")) | (F.col("start") >= F.col("first.start") + F.col("size"))
+    )
+    spans = again.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
+    return spans.select("row_key", runs_of(F.col("spans")).alias("spans"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of `docs` with all their columns, the text without repeated chunks, and two columns more:
-    removed_chunks and removed_bytes.
+    """The rows of `docs` with all their columns, the text without repeated runs of lines, and two columns
+    more: removed_chunks (how many runs) and removed_bytes.
 
     A text that only repeats others ends up empty; its row stays. NULL texts, texts of fewer than two
     lines and texts without repeats stay as they are. Rows equal in id and text are treated alike. An

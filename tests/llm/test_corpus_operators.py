@@ -176,6 +176,23 @@ def test_repeated_lines_stay_where_they_come_first(spark, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [2, 3, 4, 5, 6])
+def test_short_repeated_runs_inside_other_lines_go(spark, size):
+    rng = random.Random(size)
+    rows, want = [], {}
+    for i in range(0, 60, 2):
+        shared = [words(rng, 9, "ba") for _ in range(size)]
+        for k in (i, i + 1):
+            before, after = [[words(rng, 9, "du") for _ in range(rng.randint(0, 3))] for _ in range(2)]
+            rows.append((k, "\n".join(before + shared + after)))
+            want[k] = rows[-1][1].split("\n") if k == i else before + after
+    rows.append((60, "la\nla\nla"))  # overlaps only itself
+    want[60] = ["la"] * 3
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: [x for x in r.text.split("\n") if x] for r in found} == want
+    assert all(r.removed_chunks == r.doc_id % 2 for r in found)
+
+
 def test_encoding_matches_the_public_tokeniser(docs, texts, bpe, empty):
     known = tiktoken.Encoding("known", pat_str=SPLIT, mergeable_ranks={t: i for i, t in enumerate(bpe.tokens)}, special_tokens={})
     for r in encode_documents(docs, bpe, decoded=True).collect():
