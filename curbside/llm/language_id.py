@@ -1,8 +1,8 @@
 """Language identification with interpolated Kneser-Ney models of characters.
 
 Every language's model predicts each character of a text from the three before it. The language whose
-model needs the fewest bits per character wins; a text that surprises even that model far more than its
-own language usually does is rejected. Models are kept as arrays sorted by the hash of the n-gram.
+model needs the fewest bits per character wins; a text that surprises even that model more than texts of
+its language and length do is rejected. What is usual is measured on texts held out from learning. Models are kept as arrays sorted by the hash of the n-gram.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.byte_bpe import LETTER, code_point_classes
@@ -24,8 +24,16 @@ ORDER = 4
 CHAR_BITS = 16
 # Of all languages together, the n-grams that are most frequent within their language are kept.
 MAX_NGRAMS = 500_000
-# A text is rejected when its mean surprise lies this many standard deviations of single characters
-# above its language's mean: rarer than one character in a hundred, kept up over the whole text.
+# One text in so many is held out to measure how much whole texts surprise their language's model.
+HOLD_OUT = 4
+# A text is rejected when its mean surprise lies this many interquartile ranges above the upper quartile
+# of held-out texts of similar length. A range counts as MIN_SPREAD nats at least.
+REACH, MIN_SPREAD = 4.0, 0.1
+# Held-out texts of similar length that a language needs for a limit of their own.
+LEAST_TEXTS = 20
+# Lengths are told apart by their power of two.
+LENGTH_CLASSES = 32
+# Without held-out texts: standard deviations of single characters above the language's mean.
 REJECT_BEYOND = 3.0
 UNKNOWN = "und"
 
@@ -120,10 +128,24 @@ class LanguageModels:
         for order in range(1, ORDER + 1):
             self.levels[order] = self._level(order, *n_gram[order])
         surprise = -self.log_probabilities(grams)[np.arange(len(grams)), language]
-        total = np.bincount(language, counts, len(languages))
+        total = np.maximum(np.bincount(language, counts, len(languages)), 1)
         self.mean = np.bincount(language, counts * surprise, len(languages)) / total
         spread = np.bincount(language, counts * (surprise - self.mean[language]) ** 2, len(languages)) / total
-        self.limit = self.mean + REJECT_BEYOND * np.sqrt(spread)
+        self.limits = np.repeat((self.mean + REJECT_BEYOND * np.sqrt(spread))[:, None], LENGTH_CLASSES, 1)
+
+    def set_limits(self, measured: list[Row]) -> None:
+        """Take the limits from held-out texts: rows of language, length_class, texts and quartiles.
+
+        Lengths with few texts take the limit of the nearest with enough, wider for shorter texts.
+        """
+        for i, name in enumerate(self.languages):
+            own = [r for r in measured if r.language == name]
+            usual = [r for r in own if r.texts >= LEAST_TEXTS] or sorted(own, key=lambda r: r.texts)[-1:]
+            for length in range(LENGTH_CLASSES) if usual else ():
+                near = min(usual, key=lambda r: (abs(r.length_class - length), r.length_class))
+                low, high = near.quartiles
+                wider = 2 ** (max(0, near.length_class - length) / 2)
+                self.limits[i, length] = high + REACH * max(high - low, MIN_SPREAD) * wider
 
     def _level(self, order: int, language: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Level:
         distinct, row = np.unique(keys, return_inverse=True)
@@ -160,7 +182,7 @@ class LanguageModels:
 
 
 def fit_language_models(
-    labelled: DataFrame, text_column: str = "text", language_column: str = "lang", max_ngrams: int = MAX_NGRAMS
+    labelled: DataFrame, text_column: str = "text", label_column: str = "lang", max_ngrams: int = MAX_NGRAMS
 ) -> LanguageModels:
     """Count the n-grams of every labelled text; rows without text or language are left out.
 
@@ -172,29 +194,35 @@ def fit_language_models(
         def make(rows: pa.RecordBatch, block: TextBlock) -> dict:
             grams, first = character_ngrams(block)
             coded = rows.column(0).dictionary_encode()
-            language = np.repeat(coded.indices.to_numpy(), np.diff(first))
+            part = 2 * coded.indices.to_numpy() + rows.column(1).to_numpy(zero_copy_only=False)
+            part = np.repeat(part, np.diff(first))
             found = []
-            for i in range(len(coded.dictionary)):
-                own = np.sort(grams[language == i])
+            for i in range(2 * len(coded.dictionary)):
+                own = np.sort(grams[part == i])
                 starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])[: len(own)])
                 found.append((np.full(len(starts), i), own[starts], np.diff(np.append(starts, len(own)))))
             of, keys, times = map(np.concatenate, zip(*found))
-            return {"language": coded.dictionary.take(pa.array(of)), "ngram": keys.view(np.int64), "times": times}
+            return {
+                "language": coded.dictionary.take(pa.array(of // 2)), "ngram": keys.view(np.int64), "times": times,
+                "learned": np.where(of % 2 == 0, times, 0),
+            }
 
         return map_text_blocks(batches, make)
 
     texts = labelled.select(
-        labelled[language_column].cast("string").alias("language"), labelled[text_column].alias("text")
+        labelled[label_column].cast("string").alias("language"),
+        (F.pmod(F.xxhash64(labelled[text_column]), F.lit(HOLD_OUT)) == 0).alias("held_out"),
+        labelled[text_column].alias("text"),
     ).where("language IS NOT NULL AND text IS NOT NULL")
     counts = (
-        texts.mapInArrow(count, "language string, ngram bigint, times bigint")
-        .groupBy("language", "ngram").agg(F.sum("times").alias("times"))
+        texts.mapInArrow(count, "language string, ngram bigint, times bigint, learned bigint")
+        .groupBy("language", "ngram").agg(F.sum("times").alias("times"), F.sum("learned").alias("learned"))
     ).checkpoint()
     totals = counts.groupBy("language").agg(F.sum("times").alias("all_times"))
     kept = (
         join_small(counts, totals, "language")
         .orderBy((F.col("times") / F.col("all_times")).desc(), "language", "ngram")
-        .limit(max_ngrams).select("language", "ngram", "times").toArrow()
+        .limit(max_ngrams).select("language", "ngram", "times", "learned").toArrow()
     )
     names = sorted(set(kept.column("language").to_pylist()))
     number = {name: i for i, name in enumerate(names)}
@@ -202,14 +230,27 @@ def fit_language_models(
     if isinstance(language, pa.ChunkedArray):
         language = language.unify_dictionaries().combine_chunks()
     of = np.array([number[x] for x in language.dictionary.to_pylist()], np.int64)[language.indices.to_numpy()] if names else np.zeros(0, np.int64)
-    return LanguageModels(names, of, kept.column("ngram").to_numpy().astype(np.int64).view(np.uint64), kept.column("times").to_numpy())
+    grams = kept.column("ngram").to_numpy().astype(np.int64).view(np.uint64)
+    models = LanguageModels(names, of, grams, kept.column("times").to_numpy())
+    learned = kept.column("learned").to_numpy()
+    some = learned > 0
+    if some.any():
+        partial = LanguageModels(names, of[some], grams[some], learned[some])
+        found = language_column(F.col("text"), partial, labelled.sparkSession)
+        measured = texts.where("held_out").select("language", found.alias("found")).where("language = found.language")
+        models.set_limits(
+            measured.groupBy("language", "found.length_class").agg(
+                F.count(F.lit(1)).alias("texts"), F.percentile_approx("found.nats_per_char", [0.25, 0.75], 1000).alias("quartiles")
+            ).collect()
+        )
+    return models
 
 
 def language_column(text: Column, models: LanguageModels, spark: SparkSession) -> Column:
-    """A struct for each text: language, score, nats_per_char and accepted."""
+    """A struct for each text: language, score, nats_per_char, accepted and length_class."""
     shared = spark.sparkContext.broadcast(models)
 
-    @F.arrow_udf("struct<language: string, score: double, nats_per_char: double, accepted: boolean>")
+    @F.arrow_udf("struct<language: string, score: double, nats_per_char: double, accepted: boolean, length_class: int>")
     def identify(texts: pa.Array) -> pa.Array:
         models = shared.value
         names = pa.array([*models.languages, UNKNOWN])
@@ -223,6 +264,7 @@ def language_column(text: Column, models: LanguageModels, spark: SparkSession) -
             if some.any():
                 entropy[some] = -np.add.reduceat(models.log_probabilities(grams), first[:-1][some], dtype=np.float64)
             entropy /= length[:, None]
+            length_class = np.log2(length).astype(np.int32)
             best = entropy.argmin(1)
             lowest = entropy[np.arange(len(block)), best]
             odds = np.exp((lowest[:, None] - entropy) * np.sqrt(length)[:, None])
@@ -230,7 +272,8 @@ def language_column(text: Column, models: LanguageModels, spark: SparkSession) -
                 "language": names.take(pa.array(np.where(known, best, len(models.languages)))),
                 "score": np.where(known, 1 / odds.sum(1), 0.0),
                 "nats_per_char": lowest,
-                "accepted": known & (lowest <= models.limit[best]),
+                "accepted": known & (lowest <= models.limits[best, length_class]),
+                "length_class": length_class,
             }
 
         found = map_text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])], make)
@@ -252,7 +295,9 @@ def identify_languages(
     found = language_column(docs[text_column], models, docs.sparkSession)
     if not models.languages:
         found = F.expr(f"struct('{UNKNOWN}' AS language, 0D AS score, 0D AS nats_per_char, false AS accepted)")
-    return docs.select(docs[id_column].alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
+    return docs.select(docs[id_column].alias("doc_id"), found.alias("found")).select(
+        "doc_id", "found.language", "found.score", "found.nats_per_char", "found.accepted"
+    )
 
 
 def in_known_languages(docs: DataFrame, models: LanguageModels, text_column: str = "text") -> DataFrame:

@@ -277,3 +277,18 @@ def test_languages_and_toxicity_on_held_out_texts(spark, empty):
     assert score_toxicity(empty, model).count() == identify_languages(empty, models).count() == 0
     assert identify_languages(docs, fit_language_models(empty)).where("accepted").count() == 0
     assert score_toxicity(docs, fit_toxicity(docs, learned.limit(0))).count() == len(rows)
+
+
+def test_a_language_left_out_of_learning_is_rejected(spark):
+    rng = random.Random(9)
+    # Made up: all three use the same letters, each with its own frequent ones.
+    letters = {"x": ("bdfgklmnprst", "aeiou"), "y": ("tsrpnmlkgfdb", "uoiea"), "z": ("mlnkpgrfsdtb", "iaueo")}
+
+    def word(lang):
+        return "".join(rng.choices(s, [0.6**k for k in range(len(s))])[0] for s in letters[lang] * rng.randint(1, 3))
+
+    rows = [(i, lang, " ".join(word(lang) for _ in range(rng.choice([40, 150])))) for i, lang in enumerate(list(letters) * 300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    models = fit_language_models(docs.where("lang <> 'z' AND doc_id % 5 <> 0"))
+    found = Counter((rows[r.doc_id][1], r.accepted) for r in identify_languages(docs.where("doc_id % 5 = 0"), models).collect())
+    assert found == {("x", True): 60, ("y", True): 60, ("z", False): 60}
