@@ -18,12 +18,9 @@ from pyspark.sql import functions as F
 
 from curbside.llm.byte_bpe import LETTER, code_point_classes
 from curbside.llm.text_blocks import TextBlock, map_text_blocks
-from curbside.operators.joins import join_small
 
 ORDER = 4
 CHAR_BITS = 16
-# Of all languages together, the n-grams that are most frequent within their language are kept.
-MAX_NGRAMS = 500_000
 # One text in so many is held out to measure how much whole texts surprise their language's model.
 HOLD_OUT = 4
 # A text is rejected when its mean surprise lies this many interquartile ranges above the upper quartile
@@ -121,8 +118,9 @@ class LanguageModels:
         for order in range(ORDER - 1, 0, -1):  # shorter n-grams count in how many longer ones they end
             of, keys, _ = n_gram[order + 1]
             tails = keys & np.uint64((1 << CHAR_BITS * order) - 1)
-            pairs, times = np.unique(np.stack([of.astype(np.uint64), tails]), axis=1, return_counts=True)
-            n_gram[order] = pairs[0].astype(np.int64), pairs[1], times.astype(float)
+            free = np.uint64(CHAR_BITS * (ORDER - 1))  # bits above the tails, which hold the language
+            pairs, times = np.unique(of.astype(np.uint64) << free | tails, return_counts=True)
+            n_gram[order] = (pairs >> free).astype(np.int64), pairs & (np.uint64(1) << free) - np.uint64(1), times.astype(float)
         self.unseen = np.log(1 / (1 << CHAR_BITS))
         self.levels: dict[int, Level] = {}
         for order in range(1, ORDER + 1):
@@ -182,12 +180,12 @@ class LanguageModels:
 
 
 def fit_language_models(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "lang", max_ngrams: int = MAX_NGRAMS
+    labelled: DataFrame, text_column: str = "text", label_column: str = "lang"
 ) -> LanguageModels:
     """Count the n-grams of every labelled text; rows without text or language are left out.
 
-    Counts cover all rows. The models hold the max_ngrams n-grams that are most frequent in their own
-    language, which bounds what is sent to the executors.
+    The models hold every n-gram of every row, so they grow with what is distinct in the texts. They are
+    built on the driver and sent whole to the executors, whose memory has to hold them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,22 +215,17 @@ def fit_language_models(
     counts = (
         texts.mapInArrow(count, "language string, ngram bigint, times bigint, learned bigint")
         .groupBy("language", "ngram").agg(F.sum("times").alias("times"), F.sum("learned").alias("learned"))
-    ).checkpoint()
-    totals = counts.groupBy("language").agg(F.sum("times").alias("all_times"))
-    kept = (
-        join_small(counts, totals, "language")
-        .orderBy((F.col("times") / F.col("all_times")).desc(), "language", "ngram")
-        .limit(max_ngrams).select("language", "ngram", "times", "learned").toArrow()
+        .toArrow()
     )
-    names = sorted(set(kept.column("language").to_pylist()))
+    names = sorted(set(counts.column("language").to_pylist()))
     number = {name: i for i, name in enumerate(names)}
-    language = kept.column("language").combine_chunks().dictionary_encode()
+    language = counts.column("language").combine_chunks().dictionary_encode()
     if isinstance(language, pa.ChunkedArray):
         language = language.unify_dictionaries().combine_chunks()
     of = np.array([number[x] for x in language.dictionary.to_pylist()], np.int64)[language.indices.to_numpy()] if names else np.zeros(0, np.int64)
-    grams = kept.column("ngram").to_numpy().astype(np.int64).view(np.uint64)
-    models = LanguageModels(names, of, grams, kept.column("times").to_numpy())
-    learned = kept.column("learned").to_numpy()
+    grams = counts.column("ngram").to_numpy().astype(np.int64).view(np.uint64)
+    models = LanguageModels(names, of, grams, counts.column("times").to_numpy())
+    learned = counts.column("learned").to_numpy()
     some = learned > 0
     if some.any():
         partial = LanguageModels(names, of[some], grams[some], learned[some])

@@ -292,3 +292,14 @@ def test_a_language_left_out_of_learning_is_rejected(spark):
     models = fit_language_models(docs.where("lang <> 'z' AND doc_id % 5 <> 0"))
     found = Counter((rows[r.doc_id][1], r.accepted) for r in identify_languages(docs.where("doc_id % 5 = 0"), models).collect())
     assert found == {("x", True): 60, ("y", True): 60, ("z", False): 60}
+
+
+def test_language_models_hold_every_ngram(spark):
+    rng = np.random.default_rng(4)
+    # Made up: characters drawn at random, so that nearly every n-gram is new.
+    many = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 1500))) for _ in range(400)]
+    rows = [("zh", t) for t in many] + [("en", "the water under the house " * 3)]
+    models = fit_language_models(spark.createDataFrame(rows, "lang string, text string").repartition(4))
+    grams = {(" " * 3 + t)[i : i + 4] for t in many for i in range(len(t))}
+    assert len(grams) > 590_000
+    assert len(models.levels[4].probabilities.rows) >= len(grams)
