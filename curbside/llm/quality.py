@@ -3,7 +3,8 @@
 A tokeniser that fits a text needs few tokens for it. Text in an unknown encoding, random characters or
 endless repetition shows as few characters per token, many tokens that hold only a part of a character,
 or low token entropy. What is usual differs by language, so each language gets its own limits, taken
-from the spread of all its documents.
+from the spread of all its documents. Entropy also falls with length and is compared among texts of
+similar length.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ MAX_REPEATED_PERCENT = 30
 # Limits lie this many interquartile ranges outside the quartiles: far beyond any usual text.
 REACH = 5.0
 # An interquartile range counts as this much at least, so that uniform collections reject nothing.
-MIN_SPREAD = {"chars_per_token": 0.1, "partial_share": 0.02, "evenness": 0.1}
+MIN_SPREAD = {"chars_per_token": 0.1, "partial_share": 0.02, "evenness": 0.02}
+# Texts of similar length that a language needs for an entropy limit of their own.
+LEAST_TEXTS = 20
 MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_tokens bigint, chars_per_token double, partial_share double, evenness double"
 
 
@@ -123,6 +126,26 @@ def measure_documents(docs: DataFrame, bpe: ByteBPE, id_column: str, text_column
     return chosen.mapInArrow(measure, f"doc_id {kind}, language string, {MEASURES}")
 
 
+def evenness_quartiles(rated: DataFrame) -> DataFrame:
+    """Quartiles of token evenness for each group_key and length_class of `rated`.
+
+    A class with few texts takes those of the nearest class with enough. Where that holds shorter texts,
+    they are lowered as if longer texts had no more entropy. Without any such class there is no row.
+    """
+    usual = (
+        rated.where(~F.col("base_failed")).groupBy("group_key", F.col("length_class").alias("near"))
+        .agg(F.percentile_approx("evenness", [0.25, 0.75], 1000).alias("quartiles"), F.count(F.lit(1)).alias("texts"))
+        .where(F.col("texts") >= LEAST_TEXTS)
+    )
+    distance = F.struct(F.abs(F.col("near") - F.col("length_class")), -F.col("near"))
+    lower = F.least(F.lit(1.0), (F.col("near") + 1) / (F.col("length_class") + 1))
+    return (
+        rated.select("group_key", "length_class").distinct().join(usual, "group_key")
+        .groupBy("group_key", "length_class")
+        .agg(F.min_by(F.transform("quartiles", lambda q: q * lower), distance).alias("similar_quartiles"))
+    )
+
+
 def quality_rules(
     docs: DataFrame, bpe: ByteBPE, id_column: str = "doc_id", text_column: str = "text", group_column: str = "lang"
 ) -> DataFrame:
@@ -130,8 +153,8 @@ def quality_rules(
 
     base_failed: fewer than MIN_WORDS words, or over MAX_REPEATED_PERCENT % of them in windows that
     repeat. fits_vocabulary: characters per token, share of tokens that are parts of characters and
-    token evenness all lie within the limits of the document's group; documents without a group form
-    one. NULL and blank texts have no words and fail. Repeated rows give repeated results, an empty
+    token evenness all lie within the limits of the document's group, for evenness those of its texts of
+    similar length; documents without a group form one. NULL and blank texts have no words and fail. Repeated rows give repeated results, an empty
     input none; other columns are ignored.
     """
     measured = measure_documents(docs, bpe, id_column, text_column, group_column).checkpoint()
@@ -139,7 +162,11 @@ def quality_rules(
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     rated = measured.withColumns(
-        {"base_failed": base_failed, "group_key": F.coalesce(F.concat(F.lit("="), "language"), F.lit(""))}
+        {
+            "base_failed": base_failed,
+            "group_key": F.coalesce(F.concat(F.lit("="), "language"), F.lit("")),
+            "length_class": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))),
+        }
     )
     limits = rated.where(~F.col("base_failed")).groupBy("group_key").agg(
         *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_quartiles") for m in MIN_SPREAD]
@@ -153,7 +180,8 @@ def quality_rules(
     outside = beyond("chars_per_token", -1) | beyond("chars_per_token", 1) | beyond("partial_share", 1) | beyond("evenness", -1)
     fits = F.coalesce(~outside, F.lit(True))
     return (
-        join_small(rated, limits, "group_key", "left")
+        join_small(join_small(rated, limits, "group_key", "left"), evenness_quartiles(rated), ["group_key", "length_class"], "left")
+        .withColumn("evenness_quartiles", F.coalesce("similar_quartiles", "evenness_quartiles"))
         .withColumn("fits_vocabulary", fits)
         .withColumn("kept", ~F.col("base_failed") & F.col("fits_vocabulary"))
         .select("doc_id", *[m.split()[0] for m in MEASURES.split(", ")], "base_failed", "fits_vocabulary", "kept")

@@ -240,6 +240,18 @@ def test_quality_measures(docs, texts, bpe, empty):
     assert quality_rules(empty, bpe).count() == 0
 
 
+def test_texts_of_few_different_words_fail(spark, bpe):
+    rng = random.Random(8)
+    known = [t.decode().strip() for t in bpe.tokens if re.fullmatch(rb" [a-z]{4}", t)][:900]
+    # Made up: word frequencies fall as in real text; the last texts draw from five words only.
+    weights = [1 / (i + 3) for i in range(len(known))]
+    rows = [(i, " ".join(rng.choices(known, weights, k=rng.choice([25, 30, 600, 3000]))), "en") for i in range(300)]
+    rows += [(300 + i, " ".join(rng.choices(known[50:55], k=600)), "en") for i in range(3)]
+    found = quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), bpe).collect()
+    assert {r.doc_id for r in found if not r.fits_vocabulary} == {300, 301, 302}
+    assert not any(r.base_failed for r in found if r.doc_id < 300)
+
+
 def test_mix_meets_targets_and_is_repeatable(spark, empty):
     rows = [(i, "w " * (1 + i % 7), "abc"[min(i % 10, 2)] if i % 11 else None) for i in range(3000)] + [(None, None, "d")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
