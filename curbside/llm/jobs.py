@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from curbside.llm.byte_bpe import ByteBPE, encode_documents
 from curbside.llm.exact_dedup import exact_duplicates
+from curbside.llm.fill_in_middle import fill_in_middle, restored_text
 from curbside.llm.language_id import fit_language_models, identify_languages
 from curbside.llm.line_dedup import remove_repeated_lines
 from curbside.llm.near_dedup import near_duplicates
+from curbside.llm.nearest_neighbours import nearest_neighbours
 from curbside.llm.quality import quality_rules
 from curbside.llm.source_mixing import mix_sources
 from curbside.llm.suffix_dedup import remove_repeated_passages
 from curbside.llm.token_counts import section_token_counts
 from curbside.llm.toxicity import fit_toxicity, score_toxicity
+from curbside.llm.whitening import is_finite_vector, whiten_vectors
 
 ENGLISH_VOCABULARY = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -32,6 +35,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def fold(of: int) -> Column:
     """A document's fold for holding out: the checksum of its id, modulo `of`. No id counts as fold 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of, F.lit(0))
@@ -101,3 +108,25 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of every embedding, in steps of 1/64."""
+    vectors = embeddings(spark, folder).where(is_finite_vector(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    return whiten_vectors(vectors.select("vec_id", steps.alias("embedding")))
+
+
+def middles_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the result and of the
+    text restored from it."""
+    found = fill_in_middle(documents(spark, folder))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth id."""
+    return nearest_neighbours(embeddings(spark, folder), F.col("vec_id") % 100 == 0)

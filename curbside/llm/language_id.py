@@ -2,7 +2,8 @@
 
 Every language's model predicts each character of a text from the three before it. The language whose
 model needs the fewest bits per character wins; a text that surprises even that model more than texts of
-its language and length do is rejected. What is usual is measured on texts held out from learning. Models are kept as arrays sorted by the hash of the n-gram.
+its language and length do is rejected. What is usual is measured on texts held out from learning. Models
+are kept as arrays sorted by the hash of the n-gram.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from curbside.llm.text_blocks import TextBlock, map_text_blocks
 
 ORDER = 4
 CHAR_BITS = 16
+# Letters beyond CHAR_BITS bits share the codes of the private use area, where no letter lies.
+RARE_FROM, RARE_CODES = 0xE000, 6_400
+# Bytes of text worked on at once: every byte takes about a hundred of memory.
+BLOCK_BYTES = 256 << 10
 # One text in so many is held out to measure how much whole texts surprise their language's model.
 HOLD_OUT = 4
 # A text is rejected when its mean surprise lies this many interquartile ranges above the upper quartile
@@ -39,8 +44,9 @@ UNKNOWN = "und"
 def lower_letters() -> np.ndarray:
     """Every letter's lower case in CHAR_BITS bits; a space for any other code point."""
     letters = np.flatnonzero(code_point_classes() == LETTER)
+    lower = np.array([ord(chr(c).lower()[0]) for c in letters.tolist()])
     table = np.full(0x110000, 32, np.uint64)
-    table[letters] = [ord(chr(c).lower()[0]) & ((1 << CHAR_BITS) - 1) for c in letters.tolist()]
+    table[letters] = np.where(lower >> CHAR_BITS, RARE_FROM + lower % RARE_CODES, lower)
     return table
 
 
@@ -205,7 +211,7 @@ def fit_language_models(
                 "learned": np.where(of % 2 == 0, times, 0),
             }
 
-        return map_text_blocks(batches, make)
+        return map_text_blocks(batches, make, block_bytes=BLOCK_BYTES)
 
     texts = labelled.select(
         labelled[label_column].cast("string").alias("language"),
@@ -269,7 +275,7 @@ def language_column(text: Column, models: LanguageModels, spark: SparkSession) -
                 "length_class": length_class,
             }
 
-        found = map_text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])], make)
+        found = map_text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])], make, block_bytes=BLOCK_BYTES)
         return pa.concat_arrays([batch.to_struct_array() for batch in found])
 
     return identify(text)

@@ -1,7 +1,8 @@
 """Toxic passages: the segments of a text whose words speak most for toxicity.
 
 Each word has log-odds between toxic and other texts, drawn to zero by a Dirichlet prior. A passage is a
-run of words whose scores add up to more than chance explains; one scan in linear time finds them all.
+run of words whose scores add up to more than chance explains; one scan in linear time finds every
+maximal one, also where the text between two of them is short.
 How high a passage must score depends on the length of the text, by the extreme-value distribution of
 the highest segment in ordinary text.
 """
@@ -21,9 +22,8 @@ from curbside.llm.text_blocks import ALPHANUMERIC, TextBlock, Words, map_text_bl
 
 # Labelled texts learned from, chosen by a hash of their id when there are more.
 MAX_LABELLED = 50_000
-# Words with a score of their own: those found in toxic texts most standard deviations more or less
-# often than their share of all texts explains.
-MAX_TERMS = 100_000
+# Words with a score of their own are found in toxic texts so many standard deviations more or less often
+# than their share of all texts explains.
 LEAST_Z = 3.0
 # Texts that the prior adds: for every word alike, and spread over words as they are in all texts.
 PRIOR_EACH = 0.5
@@ -51,33 +51,18 @@ class ToxicityModel:
         return np.append(self.scores, 0.0)[at][words.ids] - DRIFT
 
     def passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Every highest-scoring segment: its text, first word, last word and score.
-
-        The running total of scores is cut wherever it falls to a new low in its text. Between two cuts
-        the highest point ends the best segment that starts after the first.
-        """
-        none = np.zeros(0, np.int64)
-        if not len(words.ids):
-            return none, none, none, np.zeros(0)
+        """Every maximal segment: its text, first word, last word and score."""
         steps = self.word_scores(words)
-        text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        total = np.cumsum(steps)
-        before = total - steps
-        # Each text is moved below the one before it, which restarts the running low.
-        fall = (np.ptp(total) + np.abs(steps).max() + 1.0) * text
-        low = np.minimum.accumulate(before - fall)
-        cuts = np.flatnonzero(before - fall <= low)
-        above = total - fall - low
-        peak = np.maximum.reduceat(above, cuts)
-        rising = peak > 0
-        cuts_up, peak_up = cuts[rising], peak[rising]
-        stops = np.append(cuts[1:], len(steps))[rising]
-        run = np.repeat(np.arange(len(cuts_up)), stops - cuts_up)
-        within = np.arange(len(run)) - np.repeat(np.cumsum(stops - cuts_up) - (stops - cuts_up), stops - cuts_up)
-        at = cuts_up[run] + within
-        tops = np.flatnonzero(above[at] >= peak_up[run])
-        _, first_top = np.unique(run[tops], return_index=True)
-        return text[cuts_up], cuts_up, at[tops[first_top]], peak_up
+        up = np.append(steps > 0, False)
+        new_text = np.zeros(len(up), bool)
+        new_text[words.first] = True
+        starts = np.flatnonzero(up & (new_text | ~np.append(False, up[:-1])))
+        ends = np.flatnonzero(up[:-1] & (new_text[1:] | ~up[1:]))
+        total = np.append(0.0, np.cumsum(steps))
+        text = np.searchsorted(words.first, starts, "right") - 1
+        found = maximal_segments(text.tolist(), total[starts].tolist(), total[ends + 1].tolist())
+        first, last = np.array(found, np.int64).reshape(-1, 2).T
+        return text[first], starts[first], ends[last], total[ends[last] + 1] - total[starts[first]]
 
     def expected(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many segments with such a score an ordinary text of this length has."""
@@ -86,12 +71,38 @@ class ToxicityModel:
     def evidence(self, text: np.ndarray, scores: np.ndarray, words: Words) -> np.ndarray:
         """Per text: the summed surprise of its passages beyond what its length explains."""
         rare = np.maximum(-np.log(np.maximum(self.expected(scores, np.diff(words.first)[text]), 1e-300)), 0)
-        return np.bincount(text, rare, len(words.first) - 1)
+        return np.bincount(text, rare, len(words.first) - 1).astype(float)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * np.log1p(evidence), -30, 30)))
 
 
+def maximal_segments(text: list[int], before: list[float], after: list[float]) -> list[tuple[int, int]]:
+    """First and last rise of every maximal segment, in order, in one pass over the rises of a running total.
+
+    A rise leads from `before` to `after`; in between the total falls. A segment is maximal if no part of
+    it scores as much and no longer one that contains it has this property too.
+    """
+    done: list[tuple[int, int]] = []
+    open_: list[tuple[int, int, float, float, int]] = []  # first, last, low, high, place of the nearest lower start
+    current = -1
+    for i, (of, low, high) in enumerate(zip(text, before, after)):
+        if of != current:
+            done += [s[:2] for s in open_]
+            open_, current = [], of
+        first = i
+        while True:
+            lower = len(open_) - 1
+            while lower >= 0 and open_[lower][2] >= low:
+                lower = open_[lower][4]
+            if lower < 0 or open_[lower][3] >= high:
+                open_.append((first, i, low, high, lower))
+                break
+            first, low = open_[lower][0], open_[lower][2]
+            del open_[lower:]
+    return done + [s[:2] for s in open_]
+
+
 def extreme_value_decay(scores: np.ndarray, shares: np.ndarray) -> float:
     """The positive root of sum(shares * exp(decay * scores)) = 1, at which high segments thin out."""
     if not (scores[shares > 0] > 0).any() or (scores * shares).sum() >= 0:
@@ -129,7 +140,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks 0 or 1 (1 wins where an id has both).
 
-    At most max_labelled labels are used, which bounds what is broadcast to the documents. Without
+    At most max_labelled labels are used, which bounds what is broadcast to the documents and how many words
+    get a score. Without
     labels of both kinds no word has a score, and every text gets the same low one.
     """
     spark = docs.sparkSession
@@ -173,7 +185,7 @@ def fit_toxicity(
     chance = share * n_toxic
     terms = (
         counts.withColumns({"odds": odds, "z": (F.col("toxic_times") - chance) / F.sqrt(chance + 1)})
-        .where(F.abs("z") >= LEAST_Z).orderBy(F.abs("z").desc(), "word").limit(MAX_TERMS)
+        .where(F.abs("z") >= LEAST_Z)
         .select("word", "odds", "other_times").toArrow().combine_chunks()
     )
     model = ToxicityModel(pa.array(terms.column("word").to_pylist(), pa.binary()), terms.column("odds").to_numpy())
