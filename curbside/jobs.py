@@ -37,11 +37,12 @@ from curbside.operators.cleaning import fill_defaults as _fill_defaults
 from curbside.operators.cleaning import clean_ticket_lines, nullify_text_columns, parse_weather_measures
 from curbside.operators.joins import join_on_date as _join_on_date
 from curbside.operators.shaping import rename_columns as _rename, select_existing as _select_existing
-from curbside.plans import insights, reports, tracing
+from curbside.plans import fines, insights, merge, reports, safety, tracing
 from curbside.plans.merge import write_merged_version
 from curbside.plans.pipelines import (
     clean_ticket_export,
     clean_weather_before_dedup,
+    clean_weather_export,
     fitting_lines,
     ticket_lines_read,
     ticket_quarantine as _quarantine,
@@ -51,22 +52,23 @@ from curbside.plans.suite import run_report_suite
 from curbside.schemas import (
     TICKET_COLUMNS,
     TICKET_FOLDER,
+    TICKET_RAW_COLUMNS,
     TICKET_RENAMES,
     WEATHER_COLUMNS,
     WEATHER_FOLDER,
+    WEATHER_RAW_COLUMNS,
     weather_names,
 )
 from curbside.sinks.storage import new_folder, remove_folder, stage, stage_observed
 from curbside.sinks.tables import (
     TICKET_TABLE,
     WEATHER_TABLE,
-    append_table,
     append_tickets,
     conform_schema as _conform,
     create_tables,
+    declared_fit,
     key_conflicts,
     length_violations,
-    load_row_count as _row_count,
     longest_values,
     raise_on_long_text,
 )
@@ -235,6 +237,35 @@ def lost_values(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.lost_values(fitting_lines(ticket_lines_read(_ticket_lines(spark, folder), _listing(spark, folder))))
 
 
+def lost_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that the loads lose because a file's header lacks or misnames them."""
+    lines = {TICKET_FOLDER: _ticket_lines(spark, folder), WEATHER_FOLDER: _weather_lines(spark, folder)}
+    expected = {
+        TICKET_FOLDER: [c for c in TICKET_RAW_COLUMNS if c != "ward"], WEATHER_FOLDER: [c for c in WEATHER_RAW_COLUMNS if c != "name"]
+    }
+    return tracing.lost_columns(_listing(spark, folder), lines, expected)
+
+
+def accident_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas of touching map cells where accident tickets concentrate."""
+    return safety.accident_hotspots(_violations(spark, folder))
+
+
+def accident_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes, each with the accident tickets written at it."""
+    return safety.accident_crashes(_violations(spark, folder))
+
+
+def fine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticket with its fine, missing ones filled with the usual fine, written as a table."""
+    return stage(fines.repair_fines(_violations(spark, folder)), spark, "repaired-fines")
+
+
+def fine_collection_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per issue month, the fines paid so far and those expected in the end."""
+    return fines.fine_collection_forecast(_violations(spark, folder))
+
+
 # ----- loads -----------------------------------------------------------------------------
 
 
@@ -260,6 +291,17 @@ def ticket_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
     return write_merged_version(spark, _violations(spark, folder), ticket_rows_cleaned(spark, folder))
 
 
+def weather_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored readings without repeats, and the monthly files' readings that were not stored yet."""
+    incoming = clean_weather_export(_weather_lines(spark, folder), _listing(spark, folder))
+    return merge.merge_weather(spark, _readings(spark, folder), incoming)
+
+
+def reexport_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a merge of the raw export would change in the stored tickets, column by column."""
+    return merge.reexport_changes(spark, _violations(spark, folder), ticket_rows_cleaned(spark, folder))
+
+
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned ticket rows shaped to the declared types; fails on over-long text."""
     rows = _conform(ticket_rows_cleaned(spark, folder), TICKET_COLUMNS)
@@ -293,15 +335,11 @@ def weather_load_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Create a database with both typed tables, fill them from the stored tables, count them."""
-    db = new_database(spark, "stored")
-    append_table(spark, _violations(spark, folder), f"{db}.{TICKET_TABLE}", TICKET_COLUMNS)
-    append_table(spark, _readings(spark, folder), f"{db}.{WEATHER_TABLE}", WEATHER_COLUMNS)
-    counts = [
-        _row_count(spark, f"{db}.{t}").select(F.lit(t).alias("table_name"), "total_records")
-        for t in (TICKET_TABLE, WEATHER_TABLE)
-    ]
-    return counts[0].unionByName(counts[1])
+    """Create a database with both typed tables; return their columns and whether what is stored fits them."""
+    new_database(spark, "stored")
+    return declared_fit(_violations(spark, folder), TICKET_TABLE, TICKET_COLUMNS).unionByName(
+        declared_fit(_readings(spark, folder), WEATHER_TABLE, WEATHER_COLUMNS)
+    )
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""The report suite saves exactly the reports; created tables hold exactly what was appended."""
+"""The report suite saves exactly the reports; tables are created once and fit what is stored."""
 
 from collections import Counter
 
 import curbside.jobs as jobs
 from curbside.plans.reports import REPORTS
 from curbside.plans.suite import run_report_suite
+from curbside.schemas import TICKET_COLUMNS, WEATHER_COLUMNS
 from curbside.sinks.storage import new_folder
+from curbside.sinks.tables import TICKET_TABLE, WEATHER_TABLE, append_table, create_tables, declared_fit
 from tests.compare import rows_of
 
 
@@ -24,10 +26,21 @@ def test_report_suite_saves_each_report_whole(spark, data_root):
         assert n == len(direct) and Counter(saved) == Counter(direct), name
 
 
-def test_created_tables_hold_the_stored_rows(spark, data_root):
+def test_creating_tables_again_keeps_their_rows(spark, data_root):
     folder = str(data_root / "sf0.001")
-    counts = {r.table_name: r.total_records for r in jobs.create_table(spark, folder).collect()}
-    assert counts == {
-        "violations": spark.read.parquet(f"{folder}/violations.parquet").count(),
-        "weather_readings": spark.read.parquet(f"{folder}/weather_readings.parquet").count(),
-    }
+    database = jobs.new_database(spark, "again")
+    stored = spark.read.parquet(f"{folder}/weather_readings.parquet").limit(5)
+    append_table(spark, stored, f"{database}.{WEATHER_TABLE}", WEATHER_COLUMNS)
+    create_tables(spark, database)
+    assert spark.table(f"{database}.{WEATHER_TABLE}").count() == 5
+    assert spark.table(f"{database}.{TICKET_TABLE}").columns == [c.name for c in TICKET_COLUMNS]
+
+
+def test_created_columns_fit_the_stored_values(spark, data_root):
+    found = jobs.create_table(spark, str(data_root / "sf0.001")).collect()
+    assert [(r.table_name, r.column_name) for r in found] == [
+        (t, c.name) for t, columns in ((TICKET_TABLE, TICKET_COLUMNS), (WEATHER_TABLE, WEATHER_COLUMNS)) for c in columns
+    ]
+    assert all(r.fits for r in found)
+    rows = spark.createDataFrame([("x" * 51,)], "xcoord string")
+    assert [r.column_name for r in declared_fit(rows, "t", TICKET_COLUMNS).where("NOT fits").collect()] == ["xcoord"]
