@@ -142,23 +142,25 @@ def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return spans.select("row_key", runs_of(F.col("spans")).alias("spans"))
 
 
-def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", counts: tuple[str, str] = ("removed_chunks", "removed_bytes")
+) -> DataFrame:
     """The rows of `docs` with all their columns, the text without repeated runs of lines, and two columns
-    more: removed_chunks (how many runs) and removed_bytes.
+    more, named by `counts`: how many runs were removed, and how many bytes. They replace columns of `docs`
+    that have the same names.
 
     A text that only repeats others ends up empty; its row stays. NULL texts, texts of fewer than two
     lines and texts without repeats stay as they are. Rows equal in id and text are treated alike. An
     empty input gives no rows.
     """
-    spans = repeated_chunks(docs, id_column, text_column).select("row_key", F.col("spans").alias("_spans"))
-    keyed = docs.withColumn("_row_key", F.xxhash64(id_column, text_column))
-    joined = keyed.join(spans, keyed["_row_key"] == spans["row_key"], "left")
-    shorter = F.when(F.col("_spans").isNull(), F.col(text_column)).otherwise(
-        without_spans(F.col(text_column), F.col("_spans"))
+    spans = repeated_chunks(docs, id_column, text_column).select(F.col("row_key").alias("_key"), F.col("spans").alias("_spans"))
+    text = docs[text_column]
+    shorter = F.when(F.col("_spans").isNull(), text).otherwise(without_spans(text, F.col("_spans")))
+    joined = docs.join(spans, F.xxhash64(docs[id_column], text) == F.col("_key"), "left").select(
+        *[docs[c] for c in docs.columns if c not in counts], F.col("_spans"), shorter.alias("_shorter")
     )
-    left_out = F.octet_length(text_column) - F.octet_length("_shorter")
-    return joined.withColumn("_shorter", shorter).select(
-        *[F.col("_shorter").alias(c) if c == text_column else keyed[c] for c in docs.columns],
-        F.when(F.col("_spans").isNull(), 0).otherwise(F.size("_spans")).alias("removed_chunks"),
-        F.coalesce(left_out, F.lit(0)).alias("removed_bytes"),
+    return joined.select(
+        *[F.col("_shorter").alias(c) if c == text_column else F.col(c) for c in docs.columns if c not in counts],
+        F.when(F.col("_spans").isNull(), 0).otherwise(F.size("_spans")).alias(counts[0]),
+        F.coalesce(F.octet_length(text_column) - F.octet_length("_shorter"), F.lit(0)).alias(counts[1]),
     )

@@ -3,12 +3,14 @@
 Every source gets a target number of words. A source above its target keeps the documents whose hash
 lies under a threshold; one below it repeats all documents as often as fits and repeats those under
 the threshold once more. Thresholds come from histograms of words by source and hash bucket, and only
-the bucket that holds the budget's edge is split further, so nothing is ever sorted.
+the bucket that holds the budget's edge is split further, so nothing is ever sorted. Where the document at
+the edge is too long for what is left of the budget, the search goes on among later ones that fit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ WORD = "[^ \t-\r]+"
 # Each level splits a bucket by 12 more bits of the hash; three levels tell 6.9e10 documents apart.
 LEVEL_BITS = 12
 LEVELS = 3
+# A source this share short of its budget goes on behind the document that did not fit.
+NEAR_ENOUGH = 0.02
+MAX_RANGES = 8
 # Per-source tables up to this many rows are broadcast to the documents.
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -76,8 +81,45 @@ def budget_edges(sized: DataFrame, budgets: DataFrame) -> DataFrame:
             F.expr(f"at.edge * {1 << LEVEL_BITS} + at.bucket").alias("edge"),
             F.col("at.words").alias("words"),
         ).checkpoint()
-    # What shares even the last bits stands or falls together: whichever comes nearer to the budget.
-    return edges.select("source_key", "edge", (F.col("budget") * 2 > F.col("words")).alias("edge_fits"))
+    # What shares even the last bits stands or falls together.
+    fits = F.col("words") <= F.col("budget")
+    left = F.col("budget") - F.when(fits, F.col("words")).otherwise(0)
+    return edges.select("source_key", "edge", "words", fits.alias("edge_fits"), left.cast("double").alias("left")).checkpoint()
+
+
+def leading_bits() -> Column:
+    """The bits of the document's hash that edges are found on."""
+    return F.expr(f"shiftrightunsigned(draw, {64 - LEVEL_BITS * LEVELS})")
+
+
+def budget_ranges(sized: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per source: ranges, the parts of the hash line that its budget pays for.
+
+    A range takes documents of at most `longest` words after `after`, up to `edge`, which is in it or not. Later
+    ranges use what the document at the edge of the one before was too long for. If what is left in the end
+    is more than half of such a document, the shortest of them is taken after all.
+    """
+    found = []
+    start = budgets.select("source_key", "budget", F.lit(-1).cast("long").alias("after"), F.lit(None).cast("double").alias("longest"))
+    for _ in range(MAX_RANGES):
+        if found:
+            rest = join_small(sized, start.select("source_key", "after", "longest"), "source_key", max_rows=MAX_BROADCAST_SOURCES)
+            inside = rest.where((leading_bits() > F.col("after")) & (F.col("size") <= F.col("longest"))).drop("after", "longest")
+        else:
+            inside = sized
+        edges = budget_edges(inside, start).join(start.drop("budget"), "source_key")
+        found.append(edges.select("source_key", F.struct("words", "after", "longest", "edge", "edge_fits").alias("range"), "left"))
+        start = edges.join(budgets, "source_key").where(F.col("left") > F.col("budget") * NEAR_ENOUGH).select(
+            "source_key", F.col("left").alias("budget"), F.col("edge").alias("after"), F.col("left").alias("longest")
+        ).checkpoint()
+        if start.isEmpty():
+            break
+    ranges = reduce(DataFrame.unionByName, found).groupBy("source_key").agg(F.collect_list("range").alias("ranges"), F.min("left").alias("left"))
+    shortest = F.array_min(F.filter("ranges", lambda r: ~r["edge_fits"] & (r["words"] < 2 * F.col("left"))))
+    return ranges.withColumn("shortest", shortest).select(
+        "source_key",
+        F.transform("ranges", lambda r: r.withField("edge_fits", r["edge_fits"] | F.coalesce(r == F.col("shortest"), F.lit(False)))).alias("ranges"),
+    )
 
 
 def sized_documents(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
@@ -94,8 +136,8 @@ def sized_documents(docs: DataFrame, id_column: str, text_column: str, source_co
 
 
 def mixing_plan(sized: DataFrame, source_column: str, weights: Sequence[int], max_repeats: int) -> DataFrame:
-    """One row per source: its size and target, how often every document is taken, and up to which hash
-    documents are taken once more."""
+    """One row per source: its size and target, how often every document is taken, and in which ranges of the
+    hash documents are taken once more."""
     totals = sized.groupBy("source_key").agg(
         F.first(F.col(source_column).cast("string")).alias("source"), F.sum("size").alias("source_size")
     )
@@ -106,13 +148,16 @@ def mixing_plan(sized: DataFrame, source_column: str, weights: Sequence[int], ma
         .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
         .checkpoint()
     )
-    return targets.join(budget_edges(sized, targets), "source_key").drop("source", "budget").checkpoint()
+    return targets.join(budget_ranges(sized, targets), "source_key").drop("source", "budget").checkpoint()
 
 
 def with_repeats(sized: DataFrame, plan: DataFrame, max_repeats: int) -> DataFrame:
     """`sized` with the columns of `plan` and repeats, the times a document is taken."""
-    leading = F.expr(f"shiftrightunsigned(draw, {64 - LEVEL_BITS * LEVELS})")
-    under = (leading < F.col("edge")) | ((leading == F.col("edge")) & F.col("edge_fits"))
+    def taken(part: Column) -> Column:
+        under = (leading_bits() < part["edge"]) | ((leading_bits() == part["edge"]) & part["edge_fits"])
+        return under & (leading_bits() > part["after"]) & F.coalesce(F.col("size") <= part["longest"], F.lit(True))
+
+    under = F.exists("ranges", taken)
     return join_small(sized, plan, "source_key", max_rows=MAX_BROADCAST_SOURCES).withColumn(
         "repeats", F.least(F.col("whole") + under.cast("long"), F.lit(max_repeats)).cast("int")
     )

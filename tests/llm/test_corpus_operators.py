@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from curbside.llm import near_dedup
 from curbside.llm.byte_bpe import ByteBPE, encode_documents
-from curbside.llm.components import connected_components
 from curbside.llm.exact_dedup import exact_duplicates
 from curbside.llm.language_id import fit_language_models, identify_languages, in_known_languages
 from curbside.llm.line_dedup import remove_repeated_lines
@@ -129,18 +129,13 @@ def test_one_of_repeated_rows_leaves_the_pipeline_stage(spark, scratch):
     # Made up: a file loaded twice, and a near copy under another id.
     rows = [(1, text, len(text)), (2, other, len(other)), (3, text + " end", len(text) + 4)] * 2 + [(None, "x y", 3)] * 3
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint").repartition(3)
+    docs = docs.withColumns({n: F.lit("other") for n in ("row_no", "row_key", "removed_runs", "removed_chunks", "stays")})
     corpus_pipeline.unrepeated_lines(spark, docs, "").write.parquet(str(scratch / "lines"))
     left = corpus_pipeline.distinct_documents(spark, spark.read.parquet(str(scratch / "lines")), "")
     assert left.columns == docs.columns
     assert sorted(str(r.doc_id) for r in left.collect()) == ["1", "2", "None"]
 
 
-def test_components_of_a_long_chain(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, 101)]
-    found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
-    assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
-
-
 def test_repeated_passages_match_comparing_all_strings(docs, texts, empty):
     seen, want = set(), {}
     for i, t in enumerate(texts):
@@ -267,6 +262,33 @@ def test_mix_meets_targets_and_is_repeatable(spark, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_weights_share_all_words(spark):
+    sizes = {"a": 50, "b": 400, "c": 400, "d": 1000, "e": 30, None: 120}
+    rows = [(i, "w " * (n // 10), source) for source, n in sizes.items() for i in range(10)]
+    found = mix_sources(spark.createDataFrame([(i, t, s) for i, (_, t, s) in enumerate(rows)], "doc_id bigint, text string, source string"))
+    weight, target, full = dict(zip(sizes, [1, 2, 3] * 2)), {}, set()
+    while len(target) < len(sizes):  # whoever is above three times its size stops there; the others share the rest
+        rest = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        share = {s: rest * weight[s] / sum(weight[o] for o in sizes if o not in full) for s in sizes if s not in full}
+        over = {s for s in share if share[s] > 3 * sizes[s]}
+        full |= over
+        if not over:
+            target = share | {s: 3 * sizes[s] for s in full}
+    source = {i: s for i, (_, _, s) in enumerate(rows)}
+    assert full and all(r.target == pytest.approx(target[source[r.doc_id]]) for r in found.collect())
+
+
+def test_a_source_with_one_dominant_text_comes_near_its_target(spark):
+    for seed in range(3):
+        rows = [(1000 * seed, "w " * 3000, "a")] + [(1000 * seed + i, "w " * 20, "a") for i in range(1, 150)]
+        rows += [(1000 * seed + 500 + i, "w " * 50, "b") for i in range(40)]
+        found = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+        for size in {r.source_size for r in found}:
+            own = [r for r in found if r.source_size == size]
+            assert abs(sum(r.taken for r in own) - own[0].target) <= 50
+            assert all(r.taken <= 3 * r.size for r in own)
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark, empty):
     rng = random.Random(3)
     rows = []
