@@ -18,6 +18,13 @@ from curbside.llm.source_mixing import mixed_documents
 from curbside.sinks.storage import stage
 
 
+def new_name(docs: DataFrame, name: str) -> str:
+    """`name`, longer by underscores until no column of `docs` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that the collection names; others go."""
     return in_known_languages(docs, fit_language_models(docs))
@@ -26,23 +33,26 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the runs of lines that earlier ones have. Those with nothing else go.
 
-    A column row_no, unique once the stage is written, tells rows apart that are equal in all else.
+    The last column, unique once the stage is written, tells rows apart that are equal in all else.
     """
-    shorter = remove_repeated_lines(docs).where("removed_chunks = 0 OR text RLIKE '[^ \\\\t-\\\\r]'")
-    changed = F.when(F.col("removed_chunks") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    runs, size, row_no = (new_name(docs, name) for name in ("removed_runs", "removed_size", "row_no"))
+    shorter = remove_repeated_lines(docs, counts=(runs, size)).where((F.col(runs) == 0) | F.col("text").rlike("[^ \\t-\\r]"))
+    changed = F.when(F.col(runs) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return shorter.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(
-        *docs.columns, F.monotonically_increasing_id().alias("row_no")
+        *docs.columns, F.monotonically_increasing_id().alias(row_no)
     )
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one of rows equal in id and text: the smallest row_no."""
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    """One document of each group of near-duplicates, and one of rows equal in id and text: the first by the
+    last column, which goes."""
+    *names, row_no = docs.columns
+    key = F.xxhash64("doc_id", "text")
     dropped = near_duplicates(docs).where("NOT kept").select("row_key", F.lit(-1).cast("long").alias("stays")).distinct()
-    again = keyed.groupBy("row_key").agg(F.min("row_no").alias("stays"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    again = docs.groupBy(key.alias("row_key")).agg(F.min(row_no).alias("stays"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
     gone = dropped.unionByName(again.drop("rows"))
-    beyond = (keyed["row_key"] == gone["row_key"]) & (keyed["row_no"] > gone["stays"])
-    return keyed.join(gone, beyond, "left_anti").drop("row_key", "row_no")
+    beyond = (F.xxhash64(docs["doc_id"], docs["text"]) == gone["row_key"]) & (docs[row_no] > gone["stays"])
+    return docs.join(gone, beyond, "left_anti").select(*names)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
