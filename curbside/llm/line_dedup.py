@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.exact_dedup import filter_bits, may_repeat, repeat_filter
-from curbside.llm.text_blocks import TextBlock, slices_of, text_block
+from curbside.llm.text_blocks import TextBlock, map_text_blocks, slices_of
 
 # Lines the rolling hash sees, and lines between two cuts on average.
 ROLLING_LINES = 2
 LINES_PER_CHUNK = 2
 CHUNK = "struct<start: int, size: int, hash: bigint>"
+# Bytes of text worked on at once; a longer text is a block of its own.
+BLOCK_BYTES = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -69,15 +71,18 @@ def line_chunks(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 def chunk_column(text: Column) -> Column:
     """Array of CHUNK for each text: byte offset from the text's start, size and hash."""
 
-    @F.arrow_udf(f"array<{CHUNK}>")
-    def chunks(texts: pa.Array) -> pa.Array:
-        block = text_block(texts)
+    def make(rows: pa.RecordBatch, block: TextBlock) -> dict:
         of, start, end, hashes = line_chunks(block)
         found = pa.StructArray.from_arrays(
             [pa.array((start - block.offsets[of]).astype(np.int32)), pa.array((end - start).astype(np.int32)), pa.array(hashes.view(np.int64))],
             ["start", "size", "hash"],
         )
-        return pa.ListArray.from_arrays(np.searchsorted(of, np.arange(len(block) + 1)).astype(np.int32), found)
+        return {"chunks": pa.ListArray.from_arrays(np.searchsorted(of, np.arange(len(block) + 1)).astype(np.int32), found)}
+
+    @F.arrow_udf(f"array<{CHUNK}>")
+    def chunks(texts: pa.Array) -> pa.Array:
+        blocks = map_text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])], make, block_bytes=BLOCK_BYTES)
+        return pa.concat_arrays([b.column(0) for b in blocks])
 
     return chunks(text)
 

@@ -54,6 +54,7 @@ def map_text_blocks(
                 {k: pa.array(v) if isinstance(v, np.ndarray) else v for k, v in make(rows, text_block(texts.slice(start, stop - start))).items()}
             )
             start = stop
+    pa.default_memory_pool().release_unused()  # workers live on when their task is done
 
 
 def slices_of(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
