@@ -45,6 +45,9 @@ STEPS = {
     ENDING_OF_2: ({"others": "others", "joining": "others"}, "two_more"),
 }
 
+# Bytes of text encoded at once; a longer text is a block of its own.
+BLOCK_BYTES = 1 << 20
+
 
 @lru_cache(1)
 def code_point_classes() -> np.ndarray:
@@ -352,7 +355,7 @@ def encode_documents(
                 columns["decoded"] = slices_of(coder.decode(got.ids), ends)
             return columns
 
-        return map_text_blocks(batches, make)
+        return map_text_blocks(batches, make, block_bytes=BLOCK_BYTES)
 
     chosen = docs.select(docs[id_column].alias("doc_id"), *[docs[c] for c in carried], docs[text_column].alias("text"))
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in chosen.schema.fields[:-1])
