@@ -223,7 +223,7 @@ def fit_language_models(
         .groupBy("language", "ngram").agg(F.sum("times").alias("times"), F.sum("learned").alias("learned"))
         .toArrow()
     )
-    names = sorted(set(counts.column("language").to_pylist()))
+    names = sorted(counts.column("language").unique().to_pylist())
     number = {name: i for i, name in enumerate(names)}
     language = counts.column("language").combine_chunks().dictionary_encode()
     if isinstance(language, pa.ChunkedArray):
