@@ -25,11 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     while True:
-        least = smallest_links(links)
-        leading_on = links.join(least, F.struct("b") == F.col("node"))
-        if links.count() == least.count() and leading_on.isEmpty():
+        both = links.select("a", F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("a"), F.lit(0).alias("up")))
+        # Done when every node has one link, or only links to it.
+        if both.groupBy("a").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 OR (ups > 0 AND least = 0)").isEmpty():
             break
-        larger = links.join(least, F.struct("b") == F.col("node"), "left")
+        larger = links.join(smallest_links(links), F.struct("b") == F.col("node"), "left")
         larger = larger.select("a", F.coalesce("least", "b").alias("b")).distinct()
         smaller = larger.join(smallest_links(larger), F.struct("a") == F.col("node"))
         ends = smaller.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
