@@ -128,8 +128,8 @@ def ticket_quarantine(
     Each line gets one long order key (its file's rank among the chosen files, from the small
     file listing, then its line number), so the earliest line of each cleaned row is a grouped
     minimum of that key: a hash aggregation, partial on the map side, so a row copied many times
-    does not gather in one task. The other lines are anti-joined against those minima on the
-    unique key. With a session given, the cleaned lines are staged once under the shared folder,
+    does not gather in one task. Only rows whose 64-bit fingerprint repeats are grouped; the others of
+    them are anti-joined against those minima on the unique key. With a session given, the cleaned lines are staged once under the shared folder,
     so the grouping and the anti join do not both redo the cleaning.
     """
     ranked = chosen_files(listing, folder).select(
@@ -152,9 +152,13 @@ def ticket_quarantine(
     cleaned = clean_ticket_lines(candidates, keep=("source_file", "line_no", "_order"))
     if spark is not None:
         cleaned = stage(cleaned, spark, "quarantine")
-    firsts = cleaned.groupBy(*ticket_names()).agg(F.min("_order").alias("_order")).select("_order")
+    # Equal rows have equal fingerprints; only rows whose fingerprint repeats are compared in full.
+    printed = cleaned.withColumn("_print", F.xxhash64(*ticket_names()))
+    again = printed.groupBy("_print").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_print")
+    repeated = join_small(printed, again, "_print", "left_semi")
+    firsts = repeated.groupBy(*ticket_names()).agg(F.min("_order").alias("_order")).select("_order")
     dups = (
-        cleaned.select("source_file", "line_no", "_order")
+        repeated.select("source_file", "line_no", "_order")
         .join(firsts, "_order", "left_anti")
         .select("source_file", "line_no", F.lit("duplicate").alias("reason"))
     )
