@@ -21,7 +21,7 @@ COMPONENTS = 32
 # Directions beyond the wanted ones, which let the polynomial tell them from the rest.
 EXTRA_DIRECTIONS = 16
 # A component is certified when covariance * component differs from its multiple by this share of the
-# largest eigenvalue at most.
+# largest eigenvalue at most, for each of its entries.
 TOLERANCE = 1e-13
 LANCZOS_STEPS = 10
 MAX_DEGREE = 16
