@@ -212,7 +212,8 @@ def visit_nodes(asked: pa.Table, graph: pa.Table) -> pa.Table:
     for i, node in enumerate(asked.column("node").to_pylist()):
         at = order[np.searchsorted(ids, wanted[i].values.to_numpy(), sorter=order)]
         distance = np.sqrt(np.square(x[at] - searched[i]).sum(1))
-        at, distance = at[distance <= limits[i]], distance[distance <= limits[i]]
+        near = distance < limits[i]  # ties would be found again and again
+        at, distance = at[near], distance[near]
         if len(at):
             ahead = np.unique(np.concatenate([flat[a:b] for a, b in zip(first[at], last[at])]))
             out.append((node, ids[at], distance, ahead))

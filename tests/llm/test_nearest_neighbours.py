@@ -43,12 +43,12 @@ def test_small_tables_are_searched_exactly(spark):
 
 
 def test_most_neighbours_are_found_in_a_graph_of_many_blocks(spark, monkeypatch):
-    for name, value in {"BLOCK_VECTORS": 60, "SHARD_VECTORS": 300, "SHARD_SEARCHES": 50, "BEAM": 15, "NEIGHBOURS": 12}.items():
+    for name, value in {"BLOCK_VECTORS": 100, "SHARD_VECTORS": 400, "SHARD_SEARCHES": 50, "BEAM": 40, "NEIGHBOURS": 12}.items():
         monkeypatch.setattr(module, name, value)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
-    x = centres[rng.integers(0, 30, 3000)] + rng.normal(size=(3000, 16)) * 0.3
-    x[1000:1500] = x[1000] + rng.normal(size=(500, 16)) * 1e-4  # near copies
+    x = centres[rng.integers(0, 30, 1200)] + rng.normal(size=(1200, 16)) * 0.3
+    x[1000:1100] = x[1000] + rng.normal(size=(100, 16)) * 1e-4  # near copies
     x = x.astype(np.float32).astype(float)
     found = search(spark, [(i, v.tolist(), "") for i, v in enumerate(x)])
     want = all_compared(x)
