@@ -21,18 +21,11 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from curbside.operators.joins import join_small
-from curbside.sinks.storage import path_exists, remove_folder, stage_observed
+from curbside.sinks.storage import path_exists, stage_observed
+from curbside.sources.csv_records import is_part, join_unfinished, records_by_block, without_quoted_fields
 from curbside.sources.files import CSV_SUFFIX
 from curbside.sources.headers import normalized_name
 
-# Column where Spark's CSV reader keeps the raw text of a record whose field count differs from
-# the read schema (every record here, as the schema is wider than any header).
-_RAW_RECORD = "_corrupt_record"
-
-# A quoted field, doubled quotes included; a quote inside an unquoted field opens nothing. Possessive
-# quantifiers keep long fields cheap.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"'
-
 
 def _field_names(width: int) -> list[str]:
     return [f"_f{i}" for i in range(width)]
@@ -53,68 +46,63 @@ def _csv_paths(folder: str | Sequence[str]) -> str | list[str]:
     return list(folder)
 
 
-def scan_fields(
-    spark: SparkSession, folder: str | Sequence[str], max_fields: int = 64, multi_line: bool = True
-) -> DataFrame | None:
+def _field_count(record: F.Column) -> F.Column:
+    """Fields of a record, counted on its text: commas outside quoted fields, and one more."""
+    unquoted = without_quoted_fields(record)
+    return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
+
+
+def scan_fields(spark: SparkSession, folder: str | Sequence[str]) -> DataFrame | None:
     """Every record of the folder's CSV files as an array of text fields, with file and line number.
 
-    `field_count` is the number of fields the record really has, counted on its raw text (commas
-    outside quoted spans): Spark reads an unquoted empty field as NULL, so a trailing empty field
-    and a missing one look alike in `fields`. `folder` is a folder (its `*.csv` files are read) or
-    an explicit list of file paths. Returns None for a folder without such files and raises when the folder
-    does not exist. Records with more than `max_fields` fields have the files read again for their width. The CSV text is parsed once: the records,
-    each tagged with a position that increases within its file split, are staged as Parquet under
-    the shared folder. Records are then numbered per file from the staged copy: per-split counts
-    (one row per split) give each split's offset in its file.
+    `field_count` is the number of fields the record really has: Spark reads an unquoted empty field as
+    NULL, so a trailing empty field and a missing one look alike in `fields`. `folder` is a folder (its
+    `*.csv` files are read) or an explicit list of file paths. Lines end in a line feed, with or without a
+    carriage return before it. Returns None for a folder without such files and raises when the folder
+    does not exist.
+
+    Files split over tasks at any size (see curbside.sources.csv_records). The records are staged as
+    Parquet under the shared folder; counts per file block (one row each) give their line numbers.
     """
-    schema = T.StructType(
-        [T.StructField(n, T.StringType()) for n in _field_names(max_fields)]
-        + [T.StructField(_RAW_RECORD, T.StringType())]
-    )
     try:
-        raw = (
-            spark.read.schema(schema)
-            .option("header", "false")
-            .option("multiLine", str(multi_line).lower())
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", _RAW_RECORD)
-            .option("pathGlobFilter", f"*{CSV_SUFFIX}")
-            .option("recursiveFileLookup", "false")
-            .csv(_csv_paths(folder))
+        files = (
+            spark.read.option("lineSep", "\n").option("pathGlobFilter", f"*{CSV_SUFFIX}")
+            .option("recursiveFileLookup", "false").text(_csv_paths(folder))
         )
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND" or not isinstance(folder, str) or not path_exists(spark, folder):
             raise
         return None
-    record = F.col(_RAW_RECORD)
-    unquoted = F.regexp_replace(record, _QUOTED_FIELD, "$1")
-    counted = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
-    tagged, seen, staged_at = stage_observed(
-        raw.select(
-            F.array(*_field_names(max_fields)).alias("fields"),
-            F.when(record.isNull(), F.lit(max_fields)).otherwise(counted).cast("int").alias("field_count"),
-            F.col("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").alias("_modified"),
-            F.monotonically_increasing_id().alias("_ord"),
-        ),
-        spark,
-        "csv-records",
-        {"widest": F.max("field_count")},
+    lines = files.select(
+        "value",
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
     )
-    if (seen["widest"] or 0) > max_fields:
-        remove_folder(spark, staged_at)
-        return scan_fields(spark, folder, seen["widest"] + 1, multi_line)
-    blocks = tagged.groupBy("source_file", "_block").agg(
-        F.min("_ord").alias("_first"), F.count(F.lit(1)).alias("_n")
+    found = records_by_block(lines).withColumn("field_count", _field_count(F.col("record")))
+    staged, seen, _ = stage_observed(
+        found, spark, "csv-records",
+        {"widest": F.max(F.when(~is_part(), F.col("field_count"))), "parts": F.count_if(is_part())},
     )
+    records, widest = staged.where(~is_part()).drop("unfinished"), seen["widest"] or 1
+    if seen["parts"]:
+        joined = join_unfinished(staged.where(is_part())).withColumn("field_count", _field_count(F.col("record")))
+        widest = max(widest, joined.agg(F.max("field_count")).first()[0])
+        records = records.unionByName(joined)
+
+    blocks = staged.groupBy("source_file", "_block").agg(F.max("_number").alias("_n"))
     earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = join_small(tagged, blocks.drop("_n"), ["source_file", "_block"], "inner")
-    line_no = (F.col("_offset") + F.col("_ord") - F.col("_first") + 1).cast("int")
-    return numbered.select("fields", "field_count", "source_file", line_no.alias("line_no"), "_modified")
+    blocks = blocks.select("source_file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = join_small(records, blocks, ["source_file", "_block"], "inner")
+
+    names = _field_names(widest)
+    text = F.regexp_replace("record", r"\r\z", "")
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+    parsed = F.from_csv(text, ", ".join(f"{n} string" for n in names), options)
+    return numbered.select(
+        parsed.alias("_parsed"), "field_count", "source_file",
+        (F.col("_offset") + F.col("_number")).cast("int").alias("line_no"), "_modified",
+    ).select(F.array(*[F.col("_parsed")[n] for n in names]).alias("fields"), "field_count", "source_file", "line_no", "_modified")
 
 
 def _present_fields() -> F.Column:
@@ -139,16 +127,12 @@ def read_csv_lines(
     folder: str | Sequence[str],
     raw_columns: Sequence[str],
     folder_label: str | None = None,
-    max_fields: int = 64,
-    multi_line: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Read a folder of headered CSV files into (raw lines, file listing).
 
     `folder` may also be an explicit list of CSV file paths (as an incremental load passes the
     files of one batch). Every value stays text, exactly as written (missing-value tokens are handled later by the
-    cleaning steps). `max_fields` is a first guess at the widest record.
-    `multi_line` allows quoted line breaks (each file is then read by one task); turn it off for
-    very large files with single-line records so that they split across tasks.
+    cleaning steps). Quoted fields may hold line breaks; large files still split over tasks.
     """
     if folder_label is not None:
         label = folder_label
@@ -156,7 +140,7 @@ def read_csv_lines(
         label = folder.rstrip("/").rsplit("/", 1)[-1]
     else:
         label = ""
-    scanned = scan_fields(spark, folder, max_fields, multi_line)
+    scanned = scan_fields(spark, folder)
     if scanned is None:
         empty_listing = spark.createDataFrame(
             [], "file_name string, folder string, header string, modified_at timestamp"
