@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.components import connected_components
@@ -49,56 +51,59 @@ def accident_hotspots(tickets: DataFrame) -> DataFrame:
     )
 
 
-def places_within(places: DataFrame, metres: float) -> DataFrame:
-    """latitude, longitude and pair for each place and every pair of places, itself included, it belongs to.
+def metres_between(a: str, b: str) -> Column:
+    """Great-circle distance of two structs with latitude and longitude in degrees."""
+    half = [F.pow(F.sin((F.radians(f"{b}.{c}") - F.radians(f"{a}.{c}")) / 2), 2) for c in ("latitude", "longitude")]
+    square = half[0] + F.cos(F.radians(f"{a}.latitude")) * F.cos(F.radians(f"{b}.latitude")) * half[1]
+    return 2 * EARTH_METRES * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
 
-    Places lie in cubes as wide as the distance, so that only neighbouring cubes are compared. This holds
-    at any latitude.
-    """
+
+def earth_position() -> list[Column]:
+    """Metres from the Earth's centre along three axes, so that distances hold at any latitude."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    own = [F.floor(axis * EARTH_METRES / metres).alias(f"c{i}") for i, axis in enumerate(axes)]
-    located = places.select("latitude", "longitude", *own)
-    around = F.array(*[F.struct(*[F.lit(d).alias(f"d{i}") for i, d in enumerate((x, y, z))]) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
-    near = located.select(F.struct("latitude", "longitude").alias("a"), F.explode(around).alias("d"), "c0", "c1", "c2").select(
-        "a", *[(F.col(f"c{i}") + F.col(f"d.d{i}")).alias(f"c{i}") for i in range(3)]
-    )
-    pairs = near.join(located.withColumn("b", F.struct("latitude", "longitude")), ["c0", "c1", "c2"]).where("a <= b")
-    half = [F.pow(F.sin((F.radians(f"b.{c}") - F.radians(f"a.{c}")) / 2), 2) for c in ("latitude", "longitude")]
-    apart = 2 * EARTH_METRES * F.asin(F.sqrt(F.least(
-        half[0] + F.cos(F.radians("a.latitude")) * F.cos(F.radians("b.latitude")) * half[1], F.lit(1.0)
-    )))
-    pairs = pairs.where(apart <= metres).select(F.struct("a", "b").alias("pair"))
-    ends = pairs.select("pair", F.explode(F.array_distinct(F.array("pair.a", "pair.b"))).alias("place"))
-    return ends.select("place.latitude", "place.longitude", "pair")
+    return [EARTH_METRES * axis for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
+def shared_cells(moments: DataFrame, reach: int, metres: float) -> DataFrame:
+    """`moments` (seconds, latitude, longitude) once for each cell of space and time, c0 to c3, it counts for.
+
+    These are its own cell and those that begin within reach after it. Cells are four times as wide as the
+    reach, so most moments have one or two, and any two within reach of each other share one.
+    """
+    axes = [(axis, 1.001 * metres) for axis in earth_position()] + [(F.col("seconds"), max(1, reach))]
+    for i, (at, far) in enumerate(axes):
+        moments = moments.withColumn(f"c{i}", F.explode(F.sequence(F.floor(at / (4 * far)), F.floor((at + far) / (4 * far)))))
+    return moments
 
 
 def accident_crashes(tickets: DataFrame, minutes: int = 30, metres: float = 100.0) -> DataFrame:
     """Crashes that accident tickets were written at: crash_id, tickets, first_ticket, last_ticket, agencies.
 
     Tickets at most `minutes` and `metres` apart belong to one crash, also through a chain of others. One
-    without date, time or finite coordinates is a crash of its own. For every pair of near places, only
-    neighbours in time are linked: whatever lies between two linked tickets is linked to both.
+    without date, time or finite coordinates is a crash of its own. Tickets are gathered in spots of space and
+    time so small that all in one belong together. Then spots are linked, once for any two with near tickets,
+    so that links grow with the tickets and not with how many share a place over the years.
     """
     moment = F.expr("timestampadd(SECOND, issue_time, CAST(issue_date AS TIMESTAMP_NTZ))")
     seconds = F.datediff("issue_date", F.lit("1970-01-01")).cast("bigint") * DAY_SECONDS + F.col("issue_time")
+    reach = minutes * 60
+    # The longest straight line in a spot is a little shorter than the chord of an arc of so many metres.
+    width = 0.999 * 2 * EARTH_METRES * math.sin(min(metres / (2 * EARTH_METRES), math.pi / 2)) / math.sqrt(3)
+    placed = F.col("ticket_id").isNotNull() & F.col("seconds").isNotNull() & is_finite("latitude") & is_finite("longitude")
+    corner = [F.floor(axis / width) for axis in earth_position()] + [F.floor(F.col("seconds") / max(1, reach))]
+    spot = F.struct(*[F.when(placed, c).alias(f"s{i}") for i, c in enumerate(corner)], F.when(~placed, F.col("ticket_id")).alias("alone"))
     accidents = tickets.where("accident").select(
         "ticket_id", "issuing_agency_code", moment.alias("moment"), seconds.alias("seconds"), "latitude", "longitude"
-    ).checkpoint()
-    placed = accidents.where(F.col("seconds").isNotNull() & is_finite("latitude") & is_finite("longitude"))
-    pairs = places_within(placed.select("latitude", "longitude").distinct(), metres)
+    ).withColumn("spot", spot).checkpoint()
 
-    # A ticket counts for its own day and, near midnight, for the next, so that no window spans more.
-    reach = minutes * 60
-    days = F.sequence(F.floor(F.col("seconds") / DAY_SECONDS), F.floor((F.col("seconds") + reach) / DAY_SECONDS))
-    in_turn = Window.partitionBy("pair", "day").orderBy("seconds", "ticket_id")
-    met = placed.join(pairs, ["latitude", "longitude"]).select("ticket_id", "seconds", "pair", F.explode(days).alias("day"))
-    links = met.select(
-        F.col("ticket_id").alias("a"), F.lag("ticket_id").over(in_turn).alias("b"),
-        (F.col("seconds") - F.lag("seconds").over(in_turn)).alias("gap"),
-    ).where(F.col("gap") <= reach)
-    crashes = connected_components(links.select("a", "b")).withColumnRenamed("node", "ticket_id")
-    return accidents.join(crashes, "ticket_id", "left").groupBy(F.coalesce("component", "ticket_id").alias("crash_id")).agg(
-        F.count(F.lit(1)).alias("tickets"), F.min("moment").alias("first_ticket"), F.max("moment").alias("last_ticket"),
-        F.count_distinct("issuing_agency_code").alias("agencies"),
+    moments = accidents.where("spot.s0 IS NOT NULL").select("spot", "seconds", "latitude", "longitude").distinct()
+    cells = [f"c{i}" for i in range(4)]
+    near = shared_cells(moments, reach, metres).select(*cells, F.struct("spot", "seconds", "latitude", "longitude").alias("a"))
+    pairs = near.join(near.withColumnRenamed("a", "b"), cells).where(
+        (F.col("a.spot") < F.col("b.spot")) & (F.abs(F.col("a.seconds") - F.col("b.seconds")) <= reach) & (metres_between("a", "b") <= metres)
     )
+    crashes = connected_components(pairs.select(F.col("a.spot").alias("a"), F.col("b.spot").alias("b"))).withColumnRenamed("node", "spot")
+    return accidents.join(crashes, "spot", "left").groupBy(F.coalesce("component", "spot").alias("crash")).agg(
+        F.min("ticket_id").alias("crash_id"), F.count(F.lit(1)).alias("tickets"), F.min("moment").alias("first_ticket"),
+        F.max("moment").alias("last_ticket"), F.count_distinct("issuing_agency_code").alias("agencies"),
+    ).drop("crash")

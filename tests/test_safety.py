@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from curbside.operators.components import connected_components
-from curbside.plans.safety import accident_crashes, accident_hotspots
+from curbside.plans.safety import accident_crashes, accident_hotspots, shared_cells
 
 SCHEMA = (
     "ticket_id bigint, accident boolean, latitude double, longitude double, location string, issue_date date, "
@@ -104,3 +104,16 @@ def test_crashes_match_comparing_all_tickets(spark):
         agencies = {accidents[i][7] for i in members} - {None}
         assert found[crash] == (len(members), min(known, default=None), max(known, default=None), len(agencies))
     assert accident_crashes(df.limit(0)).count() == 0
+
+
+def test_tickets_of_one_place_over_years_are_not_paired(spark):
+    """Every ticket at a busy place has slightly other coordinates; what is compared grows with the tickets."""
+    rng = random.Random(4)
+    rows = [(3600 * 24 * (i // 2) + i % 2 * 60, 38.9 + rng.uniform(0, 4e-4), -77 + rng.uniform(0, 4e-4)) for i in range(800)]
+    cells = shared_cells(spark.createDataFrame(rows, "seconds bigint, latitude double, longitude double"), 1800, 100.0)
+    names = ["c0", "c1", "c2", "c3"]
+    assert 800 <= cells.count() <= 16 * 800
+    assert cells.join(cells.select(*names), names).count() <= 64 * 800
+    day = dt.date(2024, 1, 1)
+    tickets = [(i, True, lat, lon, None, day + dt.timedelta(seconds // 86400), seconds % 86400, "A") for i, (seconds, lat, lon) in enumerate(rows)]
+    assert [r.tickets for r in accident_crashes(spark.createDataFrame(tickets, SCHEMA)).collect()] == [2] * 400
