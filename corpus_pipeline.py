@@ -50,7 +50,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     key = F.xxhash64("doc_id", "text")
     dropped = near_duplicates(docs).where("NOT kept").select("row_key", F.lit(-1).cast("long").alias("stays")).distinct()
     again = docs.groupBy(key.alias("row_key")).agg(F.min(row_no).alias("stays"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    gone = dropped.unionByName(again.drop("rows"))
+    gone = dropped.unionByName(again.drop("rows")).checkpoint()
     beyond = (F.xxhash64(docs["doc_id"], docs["text"]) == gone["row_key"]) & (docs[row_no] > gone["stays"])
     return docs.join(gone, beyond, "left_anti").select(*names)
 

@@ -28,6 +28,7 @@ from curbside.llm.suffix_dedup import remove_repeated_passages, suffix_order
 from curbside.llm.text_blocks import text_block
 from curbside.llm.token_counts import section_token_counts
 from curbside.llm.toxicity import fit_toxicity, score_toxicity
+from tests.test_plans import plan_text
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 # `kept` and `size` clash with names the operators use themselves.
@@ -337,3 +338,10 @@ def test_language_models_hold_every_ngram(spark):
     grams = {(" " * 3 + t)[i : i + 4] for t in many for i in range(len(t))}
     assert len(grams) > 590_000
     assert len(models.levels[4].probabilities.rows) >= len(grams)
+
+
+def test_near_duplicates_leave_a_short_plan(spark):
+    docs = spark.createDataFrame([(i, f"made up text number {i % 3} for the test") for i in range(9)], "doc_id bigint, text string")
+    found = near_duplicates(docs)
+    assert plan_text(found).count("- Exchange (") <= 4
+    assert found.where("kept").count() == 3
