@@ -45,3 +45,8 @@ def same_bag(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
     only_a = list((a - b).elements())[:5]
     only_b = list((b - a).elements())[:5]
     return False, f"{len(left)} vs {len(right)} rows; only left {only_a}; only right {only_b}"
+
+
+def estimated_bytes(df) -> int:
+    """How large Spark takes `df` for when it plans."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

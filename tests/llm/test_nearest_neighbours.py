@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from curbside.llm import nearest_neighbours as module
-from curbside.llm.nearest_neighbours import nearest_neighbours
+from curbside.llm.nearest_neighbours import greedy_search, nearest_neighbours
+from tests.compare import estimated_bytes
 
 SCHEMA = "vec_id bigint, embedding array<float>, rank string"
 
@@ -54,3 +55,19 @@ def test_most_neighbours_are_found_in_a_graph_of_many_blocks(spark, monkeypatch)
     want = all_compared(x)
     hits = [len({i for _, i in found[q]} & {i for _, i in near}) for q, near in want.items()]
     assert all(len(near) == 10 for near in found.values()) and np.mean(hits) >= 9
+
+
+def test_size_estimates_do_not_grow_with_the_steps(spark, monkeypatch):
+    for name, value in {"BLOCK_VECTORS": 50, "BEAM": 20, "NEIGHBOURS": 12}.items():
+        monkeypatch.setattr(module, name, value)
+    estimates = []
+
+    def search_and_note(*args):
+        pool = greedy_search(*args)
+        estimates.append(estimated_bytes(pool))
+        return pool
+
+    monkeypatch.setattr(module, "greedy_search", search_and_note)
+    x = np.random.default_rng(4).normal(size=(300, 8))
+    assert len(search(spark, [(i, v.tolist(), "") for i, v in enumerate(x)])) == 30
+    assert estimates and max(estimates) < 1 << 40
